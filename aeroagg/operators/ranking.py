@@ -25,34 +25,37 @@ def rank_order(value: str = "avg_delay", key: str | Sequence[str] = "route", des
     return [first, *[F.col(k).asc() for k in keys]]
 
 
-RANK = rank_order()
+def route_rank() -> list[Column]:
+    """The default rank order: ``avg_delay`` descending, then ``route`` ascending."""
+    return rank_order()
 
 
-def top_k(df: DataFrame, order: Sequence[Column] = RANK, k: int = 100, name: str = "rnk") -> DataFrame:
+def top_k(df: DataFrame, order: Sequence[Column] | None = None, k: int = 100, name: str = "rnk") -> DataFrame:
     """The first ``min(k, n)`` rows in ``order`` with their 1-based position ``name``.
 
     The numbering window sees only the k rows that survive the bounded top-k.
     """
     if k < 0:
         raise ValueError("k must be non-negative")
+    order = order or route_rank()
     head = df.orderBy(*order).limit(k)
     return head.withColumn(name, F.row_number().over(Window.orderBy(*order)))
 
 
 def top_k_routes(averages: DataFrame, k: int = 100) -> DataFrame:
     """Exact global top k routes: ``route, avg_delay, rnk``."""
-    return top_k(averages.select("route", "avg_delay"), RANK, k)
+    return top_k(averages.select("route", "avg_delay"), route_rank(), k)
 
 
 def top_k_per_group(
-    df: DataFrame, by: Sequence[str], k: int = 100, order: Sequence[Column] = RANK, name: str = "rnk"
+    df: DataFrame, by: Sequence[str], k: int = 100, order: Sequence[Column] | None = None, name: str = "rnk"
 ) -> DataFrame:
     """Top k rows within each group of ``by`` with their 1-based position, cut hard at k."""
-    w = Window.partitionBy(*by).orderBy(*order)
+    w = Window.partitionBy(*by).orderBy(*(order or route_rank()))
     return df.withColumn(name, F.row_number().over(w)).where(F.col(name) <= k)
 
 
-def merge_top_k(*rankings: DataFrame, k: int = 100, order: Sequence[Column] = RANK,
+def merge_top_k(*rankings: DataFrame, k: int = 100, order: Sequence[Column] | None = None,
                 columns: Sequence[str] = ("route", "avg_delay")) -> DataFrame:
     """Merge rankings into one top k; a key present twice stays twice and is not re-averaged."""
     if not rankings:
@@ -63,7 +66,7 @@ def merge_top_k(*rankings: DataFrame, k: int = 100, order: Sequence[Column] = RA
     return top_k(union, order, k)
 
 
-def sequential_rank(df: DataFrame, order: Sequence[Column] = RANK, name: str = "rnk") -> DataFrame:
+def sequential_rank(df: DataFrame, order: Sequence[Column] | None = None, name: str = "rnk") -> DataFrame:
     """Number every row 1..n in ``order`` without moving all rows into one task.
 
     The rows are range-partitioned and sorted by Spark; each row gets its
@@ -73,6 +76,7 @@ def sequential_rank(df: DataFrame, order: Sequence[Column] = RANK, name: str = "
     per partition (its size is bounded by the partition count, so it is safe to
     broadcast) supplies each partition's offset.
     """
+    order = order or route_rank()
     ensure_checkpoint_dir(df.sparkSession)
     ordered = df.orderBy(*order).withColumn("_row_id", F.monotonically_increasing_id()).checkpoint(eager=True)
     part = F.shiftright(F.col("_row_id"), 33)

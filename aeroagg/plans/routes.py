@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from aeroagg.functions import tokens as T
 from aeroagg.operators.aggregates import route_delay_totals as totals_of
 from aeroagg.operators.aggregates import truncated_average, with_average
-from aeroagg.operators.ranking import RANK, rank_order, sequential_rank, top_k, top_k_routes
+from aeroagg.operators.ranking import route_rank, rank_order, sequential_rank, top_k, top_k_routes
 from aeroagg.operators.records import drop_header_lines
 from aeroagg.plans.common import DATA_LINES_SQL, archive_observations, observations, output_root
 from aeroagg.sources.sinks import latest_run, write_route_averages, write_top_routes
@@ -70,7 +70,7 @@ ROUTE_AVERAGE_DELAYS_SQL = DATA_LINES_SQL + "SELECT route, avg_delay FROM avgs"
 
 def rank_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every route with its 1-based position in rank order, not cut at any k."""
-    return sequential_rank(route_averages_of(flight_lines(spark, data_dir)), RANK)
+    return sequential_rank(route_averages_of(flight_lines(spark, data_dir)), route_rank())
 
 
 RANK_ROUTES_SQL = DATA_LINES_SQL + """
@@ -128,7 +128,7 @@ def top_routes_min_flights(spark: SparkSession, data_dir: str, min_flights: int
         raise ValueError("min_flights must be a positive integer")
     totals = with_average(totals_of(archive_observations(spark, data_dir)))
     kept = totals.where(F.col("flight_count") >= min_flights).select("route", "flight_count", "avg_delay")
-    return top_k(kept, RANK, k)
+    return top_k(kept, route_rank(), k)
 
 
 TOP_ROUTES_MIN_FLIGHTS_SQL = DATA_LINES_SQL + """
@@ -141,7 +141,7 @@ SELECT * FROM (
 def top_routes_by_departure_delay(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """Top k routes by average departure delay (field 15), with the flagship's rules."""
     obs = observations(flight_lines(spark, data_dir), delay_pos=T.POS_DEP_DELAY)
-    return top_k(with_average(totals_of(obs)).select("route", "avg_delay"), RANK, k)
+    return top_k(with_average(totals_of(obs)).select("route", "avg_delay"), route_rank(), k)
 
 
 TOP_ROUTES_BY_DEPARTURE_DELAY_SQL = DATA_LINES_SQL.replace("f[15] = 'NA' THEN 0 ELSE CAST(f[15]", "f[16] = 'NA' THEN 0 ELSE CAST(f[16]") + """

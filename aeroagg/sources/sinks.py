@@ -79,9 +79,9 @@ def write_route_averages(averages: DataFrame, root: str, single_file: bool = Tru
 
 def write_top_routes(ranking: DataFrame, root: str, order: Sequence[Column] | None = None) -> str:
     """Write a ranking as one headerless ``route<TAB>avg_delay`` file in rank order."""
-    from aeroagg.operators.ranking import RANK
+    from aeroagg.operators.ranking import route_rank
 
-    return write_tsv_lines(ranking, root, ("route", "avg_delay"), order or RANK, True)
+    return write_tsv_lines(ranking, root, ("route", "avg_delay"), order or route_rank(), True)
 
 
 def read_report_lines(spark: SparkSession, root: str) -> DataFrame:
