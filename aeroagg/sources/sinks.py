@@ -89,10 +89,27 @@ def read_report_lines(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.text(latest_run(spark, root))
 
 
-def write_table(df: DataFrame, root: str, partition_by: Sequence[str] = ()) -> str:
-    """Write a Parquet table run under ``root``, optionally partitioned; return the run folder."""
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its file system."""
+    p, fs = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def committed_runs(spark: SparkSession, root: str, prefix: str = RUN_PREFIX) -> list[str]:
+    """Every folder under ``root`` named ``<prefix>...`` that holds a completed write, oldest first."""
+    names = sorted(d for d in _list_dirs(spark, root) if d.startswith(prefix))
+    paths = [f"{root.rstrip('/')}/{d}" for d in names]
+    return [p for p in paths if path_exists(spark, p + "/_SUCCESS")]
+
+
+def write_table(df: DataFrame, root: str, partition_by: Sequence[str] = (), run: bool = True) -> str:
+    """Write a Parquet table, optionally partitioned; return the folder written.
+
+    With ``run`` the table goes to a new ``run=<id>`` folder under ``root``;
+    otherwise to ``root`` itself, which must not exist yet.
+    """
     _check_not_input(df, root)
-    path = new_run_path(root)
+    path = new_run_path(root) if run else root.rstrip("/")
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
