@@ -194,19 +194,19 @@ SELECT * FROM (
 def busiest_routes(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """The k routes with the most data lines and their share of all data lines.
 
-    The total line count comes from the same per-route counts (a one-row global
-    aggregate over them), so the raw lines are scanned once.
+    The total line count is summed from the same per-route counts (route-level
+    rows, cached), and only that one number returns to the driver, so the raw
+    lines are scanned once.
     """
     f = T.fields_of("value", upto=T.POS_DEST)
     lines = drop_header_lines(flight_lines(spark, data_dir))
     counts = lines.select(
         F.concat(T.field(f, T.POS_ORIGIN), F.lit("-"), T.field(f, T.POS_DEST)).alias("route")
     ).groupBy("route").agg(F.count(F.lit(1)).alias("flight_count")).cache()
-    total = counts.agg(F.sum("flight_count").alias("_total"))
+    total = counts.agg(F.sum("flight_count")).first()[0] or 0
     top = top_k(counts, rank_order(value="flight_count"), k)
-    return top.crossJoin(F.broadcast(total)).select(
-        "route", "flight_count", (F.col("flight_count") / F.col("_total")).alias("share"), "rnk"
-    )
+    share = F.col("flight_count") / F.lit(total) if total else F.lit(None).cast("double")
+    return top.select("route", "flight_count", share.cast("double").alias("share"), "rnk")
 
 
 BUSIEST_ROUTES_SQL = DATA_LINES_SQL + """

@@ -49,6 +49,7 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_dir(spark)}/runs/{job}/{new_run_id()}"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, data_dir: str, name: str, schema=None) -> DataFrame:
+    """Read one Parquet table ``<data_dir>/<name>.parquet``, with ``schema`` when given."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")

@@ -122,28 +122,42 @@ def read_latest_table(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(latest_run(spark, root))
 
 
-def read_latest_partitions(spark: SparkSession, root: str, column: str, cast: str = "int") -> DataFrame:
-    """A partitioned table where each ``column=value`` partition comes from the newest run holding it.
-
-    A run that rewrites some partitions replaces only those; partitions it did not
-    write keep coming from earlier runs.
+def _partition_dirs(spark: SparkSession, folder: str, columns: Sequence[str]) -> list[str]:
+    """Relative ``c1=v1/c2=v2/...`` partition folders under ``folder`` for ``columns`` in order."""
+    if not columns:
+        return [""]
+    found = []
+    for d in _list_dirs(spark, folder):
+        if d.startswith(columns[0] + "="):
+            for rest in _partition_dirs(spark, f"{folder}/{d}", columns[1:]):
+                found.append(f"{d}/{rest}" if rest else d)
+    return found
+
+
+def read_latest_partitions(spark: SparkSession, root: str, column: str | Sequence[str],
+                           cast: str = "int") -> DataFrame:
+    """A partitioned table where each partition comes from the newest run holding it.
+
+    ``column`` names the partition column, or the nested partition columns in
+    folder order.  A run that rewrites some partitions replaces only those;
+    partitions it did not write keep coming from earlier runs.  Partition values
+    are cast to ``cast``.
     """
-    runs = sorted(d for d in _list_dirs(spark, root) if d.startswith(RUN_PREFIX))
+    columns = [column] if isinstance(column, str) else list(column)
     chosen: dict[str, str] = {}
-    for d in runs:
-        run = f"{root.rstrip('/')}/{d}"
-        p, fs = _fs(spark, run + "/_SUCCESS")
-        if not fs.exists(p):
-            continue
-        for part in _list_dirs(spark, run):
-            if part.startswith(column + "="):
-                chosen[part.split("=", 1)[1]] = f"{run}/{part}"
+    for run in committed_runs(spark, root):
+        for part in _partition_dirs(spark, run, columns):
+            chosen[part] = run
     if not chosen:
         raise FileNotFoundError(f"no completed partitions under {root}")
-    frames = [
-        spark.read.parquet(path).withColumn(column, F.lit(value).cast(cast))
-        for value, path in sorted(chosen.items())
-    ]
+    by_run: dict[str, list[str]] = {}
+    for part, run in sorted(chosen.items()):
+        by_run.setdefault(run, []).append(f"{run}/{part}")
+    frames = []
+    for run, paths in sorted(by_run.items()):
+        df = spark.read.option("basePath", run).parquet(*paths)
+        frames.append(df.select(*[c for c in df.columns if c not in columns],
+                                *[F.col(c).cast(cast).alias(c) for c in columns]))
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
