@@ -31,6 +31,11 @@ def _list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
+def child_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under ``path`` (none when it does not exist)."""
+    return _list_dirs(spark, path)
+
+
 def _check_not_input(df: DataFrame, target: str) -> None:
     root = target.rstrip("/")
     for f in df.inputFiles():
