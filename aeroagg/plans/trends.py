@@ -16,7 +16,9 @@ from aeroagg.functions import tokens as T
 from aeroagg.operators.aggregates import route_delay_totals as totals_of
 from aeroagg.operators.aggregates import truncated_average
 from aeroagg.operators.joins import join_lookup
+from aeroagg.operators.records import split_data_lines
 from aeroagg.plans.common import DATA_LINES_SQL, archive_fields
+from aeroagg.sources.tables import flight_lines
 
 
 def _monthly_route_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,3 +157,83 @@ FROM (SELECT origin, flight_date,
       FROM daily
       WINDOW w AS (PARTITION BY origin ORDER BY flight_date
                    RANGE BETWEEN INTERVAL 27 DAYS PRECEDING AND CURRENT ROW))"""
+
+
+def late_file_reconciliation(spark: SparkSession, data_dir: str, grace_days: int = 7) -> DataFrame:
+    """Corrections to published monthly route averages caused by files that landed late.
+
+    A flight month is published ``grace_days`` after it ends (UTC): the
+    published average of a route and month covers the lines whose file landed
+    before then, the revised one covers every line.  Only each file's earliest
+    delivery counts, so a re-delivered copy is not mistaken for new flights.
+    One row per route and month that received late lines, with both averages,
+    the change, and how many late lines and files caused it.  A route first
+    flown in a late file has no published average.
+
+    One aggregation pass computes all and late totals side by side; the
+    published totals are their difference.
+    """
+    from aeroagg.plans.deliveries import first_deliveries
+
+    if grace_days < 0:
+        raise ValueError("grace_days must not be negative")
+    lines = first_deliveries(flight_lines(spark, data_dir))
+    f = F.col("f")
+    parts = split_data_lines(lines, keep=("file_name", "landed_at"))
+    year = T.int_or_fail(T.field(f, T.POS_YEAR), "year")
+    month = T.int_or_fail(T.field(f, T.POS_MONTH), "month")
+    obs = parts.select(
+        "file_name", "landed_at",
+        T.route_of(f).alias("route"), year.alias("year"), month.alias("month"),
+        T.delay_or_zero(T.field(f, T.POS_ARR_DELAY)).cast("bigint").alias("delay"),
+    )
+    micros_per_day = 86_400_000_000
+    next_month = F.unix_date(F.add_months(F.make_date("year", "month", F.lit(1)), 1))
+    cutoff = (next_month.cast("bigint") + F.lit(grace_days)) * F.lit(micros_per_day)
+    late = F.unix_micros("landed_at") >= cutoff
+    agg = obs.withColumn("late", late).groupBy("route", "year", "month").agg(
+        F.count(F.lit(1)).alias("revised_flights"),
+        F.sum("delay").alias("revised_sum"),
+        F.count(F.when(F.col("late"), 1)).alias("late_lines"),
+        F.coalesce(F.sum(F.when(F.col("late"), F.col("delay"))), F.lit(0)).alias("late_sum"),
+        F.count_distinct(F.when(F.col("late"), F.col("file_name"))).alias("late_files"),
+    ).where(F.col("late_lines") > 0)
+    published_n = F.col("revised_flights") - F.col("late_lines")
+    published_avg = F.when(published_n > 0, truncated_average(F.col("revised_sum") - F.col("late_sum"), published_n))
+    revised_avg = truncated_average("revised_sum", "revised_flights")
+    return agg.select(
+        "route", "year", "month",
+        published_n.alias("published_flights"), published_avg.alias("published_avg_delay"),
+        "revised_flights", revised_avg.alias("revised_avg_delay"),
+        (revised_avg - published_avg).alias("change"),
+        "late_lines", "late_files",
+    )
+
+
+LATE_FILE_RECONCILIATION_SQL = DATA_LINES_SQL.replace(
+    "FROM flight_lines\n",
+    """FROM (SELECT * FROM flight_lines WHERE (file_name, landed_at) IN
+        (SELECT (file_name, min(landed_at)) FROM flight_lines GROUP BY file_name)) AS first_delivery
+""") + """,
+marked AS (
+  SELECT route, CAST(f[1] AS INTEGER) AS year, CAST(f[2] AS INTEGER) AS month, CAST(delay AS BIGINT) AS delay,
+         file_name,
+         epoch_us(landed_at) >= (date_diff('day', DATE '1970-01-01',
+             CAST(make_date(CAST(f[1] AS INTEGER), CAST(f[2] AS INTEGER), 1) + INTERVAL 1 MONTH AS DATE)) + 7)
+             * 86400000000 AS late
+  FROM obs),
+g AS (
+  SELECT route, year, month, count(*) AS revised_flights, CAST(sum(delay) AS BIGINT) AS revised_sum,
+         count(*) FILTER (WHERE late) AS late_lines,
+         CAST(coalesce(sum(delay) FILTER (WHERE late), 0) AS BIGINT) AS late_sum,
+         count(DISTINCT file_name) FILTER (WHERE late) AS late_files
+  FROM marked GROUP BY 1, 2, 3 HAVING count(*) FILTER (WHERE late) > 0)
+SELECT route, year, month, revised_flights - late_lines AS published_flights,
+       CASE WHEN revised_flights > late_lines
+            THEN CAST((revised_sum - late_sum) // (revised_flights - late_lines) AS INTEGER) END AS published_avg_delay,
+       revised_flights, CAST(revised_sum // revised_flights AS INTEGER) AS revised_avg_delay,
+       CAST(revised_sum // revised_flights AS INTEGER)
+         - CASE WHEN revised_flights > late_lines
+                THEN CAST((revised_sum - late_sum) // (revised_flights - late_lines) AS INTEGER) END AS change,
+       late_lines, late_files
+FROM g"""
