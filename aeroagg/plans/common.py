@@ -33,7 +33,7 @@ def output_root(spark: SparkSession, output_dir: str | None, job: str) -> str:
     return output_dir.rstrip("/") if output_dir else run_dir(spark, job)
 
 
-# DuckDB SQL shared by the reference queries: the data lines of ``flight_lines``
+# DuckDB SQL shared by the comparison queries of the jobs: the data lines of ``flight_lines``
 # (one trailing CR removed, split on every comma; DuckDB lists are 1-based, so
 # f[15] is field 14) and their strict route/delay observations, totals and averages.
 DATA_LINES_SQL = """
