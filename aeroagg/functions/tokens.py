@@ -72,7 +72,21 @@ def fields_of(value: Column | str = "value", upto: int | None = None, sep: str =
     :func:`field`, from the last field only, so the whole line is not rescanned.
     """
     limit = -1 if upto is None else upto + 2
-    return F.split(as_col(value), re.escape(sep), limit)
+    return computed_once(F.split(as_col(value), re.escape(sep), limit))
+
+
+def computed_once(col: Column) -> Column:
+    """``col``, evaluated once per row where it is projected.
+
+    The optimizer pushes filters below projections by substituting the
+    projected expression into the filter, and filters get no common
+    subexpression elimination: a filter on a field of a split line would then
+    re-split the line once per reference.  Guarding the expression with
+    ``spark_partition_id()`` (always true here, but not deterministic) keeps it
+    in its projection, so each line is split exactly once and later filters
+    read the projected column.
+    """
+    return F.when(F.spark_partition_id() >= F.lit(0), col)
 
 
 def field(fields: Column, pos: int) -> Column:

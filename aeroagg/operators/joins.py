@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +27,15 @@ def join_lookup(
     large: DataFrame, small: DataFrame, on: str | Sequence[str] | Column, how: str = "inner",
     limit: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
-    """Join ``large`` with ``small``, broadcasting ``small`` when its size check passes."""
-    side = F.broadcast(small) if fits_broadcast(small, limit) else small
-    return large.join(side, on, how)
+    """Join ``large`` with ``small``, broadcasting ``small`` when its size check passes.
+
+    ``small`` is often an aggregate of the same input as ``large``; it is kept
+    (memory, then disk) while it is counted, so the check and the broadcast
+    compute it once.  When it is over the bound it is released and the join
+    shuffles both sides.
+    """
+    kept = small.persist(StorageLevel.MEMORY_AND_DISK)
+    if fits_broadcast(kept, limit):
+        return large.join(F.broadcast(kept), on, how)
+    kept.unpersist()
+    return large.join(small, on, how)

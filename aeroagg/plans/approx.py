@@ -96,21 +96,30 @@ def approx_distinct_tails_by_carrier(spark: SparkSession, data_dir: str, lg_k: i
     )
 
 
+def sample_draw(seed: int) -> F.Column:
+    """A uniform draw in [0, 1) per line, fixed by ``seed`` and the line's position."""
+    buckets = 1 << 30
+    h = F.xxhash64(F.lit(seed), "file_name", "landed_at", "line_no")
+    return F.pmod(h, F.lit(buckets)).cast("double") / F.lit(float(buckets))
+
+
 def sampled_route_averages(spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = 17) -> DataFrame:
     """Route averages estimated from a Bernoulli sample of the flight lines.
 
-    Each line is kept independently with probability ``fraction`` (no shuffle;
-    the same seed gives the same sample).  Per sampled route: sampled flights,
+    Each line is kept with probability ``fraction``, decided by a seeded 64-bit
+    hash of its position (file, landing time, line number) rather than by a
+    random draw: the sample needs no shuffle, and the same seed gives the same
+    sample however the input is partitioned and whichever tasks are retried.  Per sampled route: sampled flights,
     the estimated total flights (sampled / fraction), the sample's truncated
     average delay (``NA`` as 0) and its standard error.  With ``fraction`` 1 the
     averages equal the exact ones.
     """
     if not 0.0 < fraction <= 1.0:
         raise ValueError("fraction must be in (0, 1]")
-    lines = flight_lines(spark, data_dir).select("value")
+    lines = flight_lines(spark, data_dir)
     if fraction < 1.0:
-        lines = lines.sample(withReplacement=False, fraction=fraction, seed=seed)
-    obs = observations(lines)
+        lines = lines.where(sample_draw(seed) < F.lit(fraction))
+    obs = observations(lines.select("value"))
     agg = obs.groupBy("route").agg(
         F.count(F.lit(1)).alias("flight_count"),
         F.sum(F.col("delay").cast("bigint")).alias("delay_sum"),

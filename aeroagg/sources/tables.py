@@ -50,14 +50,29 @@ AIRPORTS_SCHEMA = StructType([
 ])
 
 
+def spread_lines(lines: DataFrame) -> DataFrame:
+    """Spread a line table that the scan reads in fewer tasks than the cluster has cores.
+
+    A few large files with one row group each are read by one task apiece, and
+    parsing lines is the costly step of every job.  Such a scan is hash
+    partitioned on the line's position (file, line number) across the default
+    parallelism.  A large input (many files or row groups) already yields at
+    least that many splits and is returned unchanged, with no shuffle.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() >= cores:
+        return lines
+    return lines.repartition(cores, "file_name", "line_no")
+
+
 def flight_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archived raw flight-record lines: ``file_name, line_no, value, landed_at``."""
-    return read_table(spark, data_dir, "flight_lines", LINES_SCHEMA)
+    return spread_lines(read_table(spark, data_dir, "flight_lines", LINES_SCHEMA))
 
 
 def incoming_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new, unvetted drop of flight-record lines, same layout as the archive."""
-    return read_table(spark, data_dir, "incoming_lines", LINES_SCHEMA)
+    return spread_lines(read_table(spark, data_dir, "incoming_lines", LINES_SCHEMA))
 
 
 def stored_averages(spark: SparkSession, data_dir: str) -> DataFrame:
