@@ -69,6 +69,9 @@ def test_every_plan_module_has_paired_jobs():
 @pytest.mark.parametrize("name,job,sql", PAIRS, ids=[p[0] for p in PAIRS])
 def test_job_matches_sql(spark, tables, name, job, sql):
     folder, con = tables
-    got = _rows(tuple(r) for r in job(spark, folder).collect())
+    df = job(spark, folder)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "EvalPython" not in plan and "PythonUDF" not in plan
+    got = _rows(tuple(r) for r in df.collect())
     want = _rows(con.execute(sql).fetchall())
     assert got == want
