@@ -30,6 +30,11 @@ def route_rank() -> list[Column]:
     return rank_order()
 
 
+def rank_routes(averages: DataFrame) -> DataFrame:
+    """All averages in rank order (a total order: routes are unique), not cut at any k."""
+    return averages.orderBy(*route_rank())
+
+
 def top_k(df: DataFrame, order: Sequence[Column] | None = None, k: int = 100, name: str = "rnk") -> DataFrame:
     """The first ``min(k, n)`` rows in ``order`` with their 1-based position ``name``.
 

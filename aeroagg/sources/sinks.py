@@ -77,6 +77,19 @@ def write_tsv_lines(df: DataFrame, root: str, columns: Sequence[str], order: Seq
     return path
 
 
+def overwrite_output(lines: DataFrame, root: str, value: str = "value") -> str:
+    """Replace what readers of ``root`` see with ``lines`` (text, one row per line); return the run folder.
+
+    Nothing is deleted: the lines go to a new run folder, which readers of the
+    newest run take in place of every earlier one, so a rerun shows no stale rows.
+    """
+    _check_not_input(lines, root)
+    path = new_run_path(root)
+    lines.select(F.col(value).cast("string").alias("value")).write.mode("errorifexists") \
+        .option("compression", "none").text(path)
+    return path
+
+
 def write_route_averages(averages: DataFrame, root: str, single_file: bool = True) -> str:
     """Store all averages as headerless ``route<TAB>avg_delay`` lines ascending by route."""
     return write_tsv_lines(averages, root, ("route", "avg_delay"), [F.col("route").asc()], single_file)

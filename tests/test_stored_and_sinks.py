@@ -121,3 +121,39 @@ def test_stored_jobs_on_small_tables(spark, tmp_path):
     top = [(r.route, r.avg_delay) for r in stored.rerank_stored_averages(spark, data).orderBy("rnk").collect()]
     assert top == [("B-C", 9), ("A-B", 6), ("A-B", 5)]
     assert [r.value for r in stored.dropped_stored_lines(spark, data).collect()] == ["C-D\t"]
+
+
+def test_overwrite_output_hides_earlier_runs(spark, tmp_path):
+    from aeroagg.sources.sinks import overwrite_output
+    root = str(tmp_path / "out")
+    overwrite_output(spark.createDataFrame([("old",), ("stale",)], "value string"), root)
+    overwrite_output(spark.createDataFrame([("new",)], "value string"), root)
+    assert [r.value for r in spark.read.text(latest_run(spark, root)).collect()] == ["new"]
+
+
+def test_text_files_to_report_end_to_end(spark, tmp_path):
+    from aeroagg.plans.routes import top_delayed_routes_of
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text("\n".join(
+        [HEADER, flight("A", "B", delay="10"), flight("A", "B", delay="NA"), HEADER,
+         flight("B", "A", delay="-7"), flight("B", "A", delay="0")]) + "\n")
+    (tmp_path / "in" / "b.csv").write_text("\r\n".join(
+        [HEADER, flight("C", "D", delay="5"), flight("A", "B", delay="2")]) + "\r\n")
+    ranking = top_delayed_routes_of(scan_flight_lines(spark, str(tmp_path / "in")), k=2)
+    path = write_top_routes(ranking, str(tmp_path / "report"))
+    assert open(_part_files(path)[0], "rb").read() == b"C-D\t5\nA-B\t4\n"
+
+
+def test_one_pass_equals_two_stages_and_ignores_partitioning(spark, tmp_path):
+    import random
+    from aeroagg.plans import routes
+    rng = random.Random(8)
+    vals = [HEADER] + [flight(rng.choice("ABCD"), rng.choice("EFGH"), delay=rng.choice(["NA", str(rng.randint(-50, 300))]))
+                       for _ in range(500)]
+    data = write_tables(spark, str(tmp_path / "d"), flight_lines=lines_frame(spark, vals).repartition(5))
+    one = [tuple(r) for r in routes.top_delayed_routes(spark, data, k=7, output_dir=str(tmp_path / "r1")).collect()]
+    two = [tuple(r) for r in routes.top_delayed_routes_staged(
+        spark, data, k=7, averages_dir=str(tmp_path / "a"), output_dir=str(tmp_path / "r2")).collect()]
+    assert sorted(one) == sorted(two)
+    again = routes.top_delayed_routes_of(lines_frame(spark, vals).repartition(13), k=7)
+    assert sorted(tuple(r) for r in again.collect()) == sorted(one)
