@@ -105,10 +105,9 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     labels = _cut(both.select(F.col("a").alias("code")).distinct().withColumn("component", F.col("code")))
     for _ in range(max_rounds):
         offers = both.join(labels.withColumnRenamed("code", "a"), "a").select(F.col("b").alias("code"), "component")
-        best = offers.unionByName(labels).groupBy("code").agg(F.min("component").alias("component"))
+        best = _cut(offers.unionByName(labels).groupBy("code").agg(F.min("component").alias("component")))
         changed = best.join(labels.withColumnRenamed("component", "old"), "code") \
             .where(F.col("component") < F.col("old"))
-        best = _cut(best)
         if changed.isEmpty():
             return best
         labels = best
