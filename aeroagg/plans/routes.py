@@ -300,3 +300,22 @@ SELECT route, count(*) AS flight_count, count(*) FILTER (WHERE f[15] = 'NA') AS
        min(delay) FILTER (WHERE f[15] <> 'NA') AS min_delay,
        max(delay) FILTER (WHERE f[15] <> 'NA') AS max_delay
 FROM obs GROUP BY route"""
+
+
+def top_routes_by_total_delay(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
+    """The k routes that lose the most arrival-delay minutes in total (64-bit sum, ``NA`` as 0).
+
+    Where the flagship ranks routes by how late a typical flight is, this ranks
+    them by the minutes lost overall, which weighs busy routes by their traffic.
+    Each row also carries the flight count and the truncated average.
+    """
+    totals = with_average(totals_of(archive_observations(spark, data_dir)))
+    ranked = totals.select("route", "delay_sum", "flight_count", "avg_delay")
+    return top_k(ranked, rank_order(value="delay_sum"), k)
+
+
+TOP_ROUTES_BY_TOTAL_DELAY_SQL = DATA_LINES_SQL + """
+SELECT * FROM (
+  SELECT route, delay_sum, flight_count, avg_delay,
+         CAST(row_number() OVER (ORDER BY delay_sum DESC, route) AS INTEGER) AS rnk
+  FROM avgs) WHERE rnk <= 100"""
