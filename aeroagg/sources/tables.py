@@ -59,8 +59,12 @@ def spread_lines(lines: DataFrame) -> DataFrame:
     parallelism.  A large input (many files or row groups) already yields at
     least that many splits and is returned unchanged, with no shuffle.
     """
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() >= cores:
+    try:
+        cores = lines.sparkSession.sparkContext.defaultParallelism
+        splits = lines.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect): leave the scan as it is
+        return lines
+    if splits >= cores:
         return lines
     return lines.repartition(cores, "file_name", "line_no")
 
