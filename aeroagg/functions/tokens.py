@@ -178,15 +178,18 @@ def utc_date(ts: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(as_col(ts)) / F.lit(micros_per_day)).cast("int"))
 
 
-def line_status(value: Column | str = "value", marker: str = HEADER_MARKER, na_token: str = NA_TOKEN) -> Column:
+def line_status(value: Column | str = "value", marker: str = HEADER_MARKER, na_token: str = NA_TOKEN,
+                fields: Column | None = None) -> Column:
     """Validation status of a raw line, checks applied in this order.
 
     ``header`` contains the marker; ``blank`` is empty or only spaces, tabs and CRs;
     ``short`` has under 18 comma fields; ``bad_delay`` has an arrival-delay token that is
     neither ``NA`` nor a signed 32-bit ASCII integer; everything else is ``ok``.
+    ``fields`` may pass the line already split by :func:`fields_of` with ``upto=17``
+    (a projected column), so the line is split once.
     """
     v = as_col(value)
-    f = fields_of(v, upto=POS_DEST)
+    f = fields_of(v, upto=POS_DEST) if fields is None else fields
     tok = field(f, POS_ARR_DELAY)
     return (
         F.when(v.contains(marker), F.lit("header"))

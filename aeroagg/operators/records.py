@@ -33,10 +33,10 @@ def split_data_lines(
     short lines are kept and read as NULL beyond their end.  Columns named in
     ``keep`` are carried through unchanged.
     """
-    f = T.fields_of(F.col(value), upto=upto)
-    if min_fields:
-        f = T.guarded(f, F.col(value), min_fields)
-    return drop_header_lines(lines, value=value).select(*keep, f.alias("f"))
+    split = drop_header_lines(lines, value=value).select(
+        *keep, F.col(value).alias("_line"), T.fields_of(F.col(value), upto=upto).alias("_raw"))
+    f = T.guarded(F.col("_raw"), F.col("_line"), min_fields) if min_fields else F.col("_raw")
+    return split.select(*keep, f.alias("f"))
 
 
 def parse_route_delay(

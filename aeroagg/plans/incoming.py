@@ -36,8 +36,9 @@ KEY = ("file_name", "line_no", "landed_at")
 
 
 def with_status(lines: DataFrame) -> DataFrame:
-    """The lines with their validation ``status``."""
-    return lines.withColumn("status", T.line_status("value"))
+    """The lines with their validation ``status`` (each line split once, in its own projection)."""
+    split = lines.withColumn("_fields", T.fields_of("value", upto=T.POS_DEST))
+    return split.withColumn("status", T.line_status("value", fields=F.col("_fields"))).drop("_fields")
 
 
 def validate_incoming_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,8 +16,7 @@ from aeroagg.functions import tokens as T
 from aeroagg.operators.aggregates import route_delay_totals as totals_of
 from aeroagg.operators.aggregates import truncated_average, with_average
 from aeroagg.operators.ranking import route_rank, rank_order, sequential_rank, top_k, top_k_routes
-from aeroagg.operators.records import drop_header_lines
-from aeroagg.plans.common import DATA_LINES_SQL, archive_observations, observations, output_root
+from aeroagg.plans.common import DATA_LINES_SQL, archive_fields, archive_observations, observations, output_root
 from aeroagg.sources.sinks import latest_run, write_route_averages, write_top_routes
 from aeroagg.sources.tables import flight_lines
 from aeroagg.sources.text import scan_route_averages
@@ -151,9 +150,8 @@ SELECT * FROM (
 
 
 def _endpoint_ranking(spark: SparkSession, data_dir: str, pos: int, name: str, k: int) -> DataFrame:
-    f = T.fields_of("value", upto=T.POS_DEST)
-    lines = drop_header_lines(flight_lines(spark, data_dir))
-    guarded = F.when(T.require_fields(f, F.col("value")), f)
+    lines = archive_fields(spark, data_dir)
+    guarded = F.col("f")
     obs = lines.select(
         T.field(guarded, pos).alias(name),
         T.delay_or_zero(T.field(guarded, T.POS_ARR_DELAY)).alias("delay"),
@@ -198,8 +196,8 @@ def busiest_routes(spark: SparkSession, data_dir: str, k: int = 100) -> DataFram
     rows, cached), and only that one number returns to the driver, so the raw
     lines are scanned once.
     """
-    f = T.fields_of("value", upto=T.POS_DEST)
-    lines = drop_header_lines(flight_lines(spark, data_dir))
+    f = F.col("f")
+    lines = archive_fields(spark, data_dir, min_fields=None)
     counts = lines.select(
         F.concat(T.field(f, T.POS_ORIGIN), F.lit("-"), T.field(f, T.POS_DEST)).alias("route")
     ).groupBy("route").agg(F.count(F.lit(1)).alias("flight_count")).cache()
@@ -219,9 +217,8 @@ WHERE rnk <= 100"""
 
 def undirected_route_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average delay per airport pair regardless of direction (smaller code first)."""
-    f = T.fields_of("value", upto=T.POS_DEST)
-    lines = drop_header_lines(flight_lines(spark, data_dir))
-    guarded = F.when(T.require_fields(f, F.col("value")), f)
+    lines = archive_fields(spark, data_dir)
+    guarded = F.col("f")
     a, b = T.field(guarded, T.POS_ORIGIN), T.field(guarded, T.POS_DEST)
     obs = lines.select(
         F.concat(F.least(a, b), F.lit("-"), F.greatest(a, b)).alias("pair"),
@@ -243,9 +240,8 @@ def route_direction_asymmetry(spark: SparkSession, data_dir: str) -> DataFrame:
     Both sides of the self-join are per-route averages (one row per route), so
     the join shuffles route-level rows, not flights.
     """
-    f = T.fields_of("value", upto=T.POS_DEST)
-    lines = drop_header_lines(flight_lines(spark, data_dir))
-    guarded = F.when(T.require_fields(f, F.col("value")), f)
+    lines = archive_fields(spark, data_dir)
+    guarded = F.col("f")
     obs = lines.select(
         T.field(guarded, T.POS_ORIGIN).alias("a"), T.field(guarded, T.POS_DEST).alias("b"),
         T.delay_or_zero(T.field(guarded, T.POS_ARR_DELAY)).alias("delay"),
@@ -272,9 +268,8 @@ FROM d x JOIN d y ON x.a = y.b AND x.b = y.a WHERE x.a < x.b"""
 
 def route_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per route: flights, NA delays, delay sum, truncated average and reported extremes."""
-    f = T.fields_of("value", upto=T.POS_DEST)
-    lines = drop_header_lines(flight_lines(spark, data_dir))
-    guarded = F.when(T.require_fields(f, F.col("value")), f)
+    lines = archive_fields(spark, data_dir)
+    guarded = F.col("f")
     tok = T.field(guarded, T.POS_ARR_DELAY)
     obs = lines.select(
         F.concat(T.field(guarded, T.POS_ORIGIN), F.lit("-"), T.field(guarded, T.POS_DEST)).alias("route"),
