@@ -98,19 +98,22 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
 
     Every code starts labelled with itself; each round a code takes the
     smallest label among itself and its neighbours.  Labels only decrease, so
-    the loop stops at the first round that changes no label.
+    the loop stops at the first round that changes no label.  The round's
+    aggregate carries each code's previous label beside the new one, so the
+    change test reads the checkpointed round instead of joining two rounds.
     """
     links = edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
     both = _cut(links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
     labels = _cut(both.select(F.col("a").alias("code")).distinct().withColumn("component", F.col("code")))
     for _ in range(max_rounds):
-        offers = both.join(labels.withColumnRenamed("code", "a"), "a").select(F.col("b").alias("code"), "component")
-        best = _cut(offers.unionByName(labels).groupBy("code").agg(F.min("component").alias("component")))
-        changed = best.join(labels.withColumnRenamed("component", "old"), "code") \
-            .where(F.col("component") < F.col("old"))
-        if changed.isEmpty():
-            return best
-        labels = best
+        offers = both.join(labels.withColumnRenamed("code", "a"), "a").select(
+            F.col("b").alias("code"), "component", F.lit(None).cast("string").alias("old"))
+        own = labels.select("code", "component", F.col("component").alias("old"))
+        best = _cut(offers.unionByName(own).groupBy("code").agg(
+            F.min("component").alias("component"), F.min("old").alias("old")))
+        if best.where(F.col("component") < F.col("old")).isEmpty():
+            return best.select("code", "component")
+        labels = best.select("code", "component")
     raise RuntimeError(f"components did not settle within {max_rounds} rounds")
 
 
