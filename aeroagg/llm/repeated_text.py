@@ -91,7 +91,7 @@ def _bytes(text: bytes | None) -> np.ndarray:
 
 
 def _find(width: int):
-    """Task function: the stretches of every text."""
+    """Task function: the stretches of every text; texts of different scopes share no token."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -100,6 +100,8 @@ def _find(width: int):
                 continue
             row = np.repeat(batch.column(0).to_numpy(), [len(f[0]) for f in found])
             token, content, start, count = (np.concatenate(x) for x in zip(*found))
+            scope = np.repeat(batch.column(2).to_numpy(), [len(f[0]) for f in found]).view(np.uint64)
+            token = scramble(token + scope * MIX)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(token.view(np.int64)), pa.array(content.view(np.int64)), pa.array(row),
                  pa.array(start.astype(np.int32)), pa.array(count.astype(np.int32))],
@@ -191,11 +193,13 @@ def _compare(width: int):
 def repeated_spans(texts: DataFrame, width: int) -> DataFrame:
     """``row, first, last``: byte positions at which a passage of ``width`` bytes starts that occurs elsewhere too.
 
-    ``texts`` has ``row`` (a long) and ``data`` (binary).  Rows with equal text are told apart by ``row``.
+    ``texts`` has ``row`` (a long), ``data`` (binary) and, where only texts of one group are to be
+    compared with each other, ``scope`` (a long).
     """
     if width < 2 * LEAD:
         raise ValueError(f"passages must have at least {2 * LEAD} bytes")
-    every = stored(texts.select("row", "data").mapInArrow(
+    scope = F.col("scope") if "scope" in texts.columns else F.lit(0).cast("long")
+    every = stored(texts.select("row", "data", scope).mapInArrow(
         _find(width), "token long, content long, row long, start int, suffixes int"), "stretches")
     common = every.groupBy("token").count().where("count > 1").select("token")
     common = stored(common, "common-tokens")
@@ -213,7 +217,7 @@ def repeated_spans(texts: DataFrame, width: int) -> DataFrame:
     sorted_ = pieces.repartitionByRange(buckets, "token", "content").sortWithinPartitions("token", "content")
     found = stored(sorted_.mapInArrow(
         _compare(width), "token long, content long, first long, last long, half long, rest long"), "compared")
-    across = found.where("half is not null").groupBy("half", "rest").agg(
+    across = found.where("half is not null").groupBy("token", "half", "rest").agg(
         F.count(F.lit(1)).alias("buckets"), F.collect_list(F.struct("token", "content", "first", "last")).alias("in"))
     across = across.where("buckets > 1").select(F.explode("in").alias("x")).select("x.*")
     whole = distinct.where("times > 1").select(
