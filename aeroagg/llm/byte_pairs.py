@@ -107,10 +107,11 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text
                  pattern: str = PATTERN) -> DataFrame:
     """``docs`` with the token ids of every text instead of the text; a null text has no tokens.
 
-    No special tokens are recognised: their spelling is ordinary text.  Other columns stay as they are.
+    No special tokens are recognised: their spelling is ordinary text.  Other columns
+    stay as they are; one already named ``ids_col`` is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
-    others = [c for c in docs.columns if c != text_col]
+    others = [c for c in docs.columns if c not in (text_col, ids_col)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, words = shared.value, regex.compile(pattern)

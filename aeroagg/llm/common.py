@@ -22,14 +22,31 @@ def _bucket(column: Column) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(FILTER_BUCKETS))
 
 
-def may_match(df: DataFrame, column: str, keys: DataFrame, key: str) -> DataFrame:
+def may_match(df: DataFrame, column: str, keys: DataFrame, key: str, other: bool = False) -> DataFrame:
     """Rows of ``df`` whose ``column`` may occur in ``keys.key``; no row that does occur is lost.
 
-    Only hash buckets of the keys are broadcast, at most ``FILTER_BUCKETS`` rows, so
+    With ``other``, all the other rows, whose ``column`` certainly does not occur.  Only hash buckets of the keys are broadcast, at most ``FILTER_BUCKETS`` rows, so
     most rows are dropped before a shuffle join that then compares the keys themselves.
     """
     buckets = keys.select(_bucket(F.col(key)).alias("_bucket")).distinct()
-    return df.join(F.broadcast(buckets), _bucket(df[column]) == F.col("_bucket"), "left_semi")
+    return df.join(F.broadcast(buckets), _bucket(df[column]) == F.col("_bucket"), "left_anti" if other else "left_semi")
+
+
+def drop_rows(df: DataFrame, column: str, keys: DataFrame, key: str) -> DataFrame:
+    """``df`` without the rows whose ``column`` occurs in ``keys.key``; rows of other hash buckets are not shuffled."""
+    near = may_match(df, column, keys, key).join(keys.select(F.col(key).alias("_key")), F.col(column) == F.col("_key"), "left_anti")
+    return may_match(df, column, keys, key, other=True).union(near)
+
+
+def row_hash(*columns: str) -> Column:
+    """One number that names a row by the given columns; equal rows have the same."""
+    return F.xxhash64(*[F.col(f"`{c}`") for c in columns])
+
+
+def distinct_rows(df: DataFrame, column: str) -> DataFrame:
+    """One row per value of ``column``; only rows of values that may repeat are shuffled."""
+    again = stored(df.groupBy(column).count().where("count > 1").select(column), "repeated-rows")
+    return may_match(df, column, again, column, other=True).union(may_match(df, column, again, column).dropDuplicates([column]))
 
 
 def components(links: DataFrame) -> DataFrame:

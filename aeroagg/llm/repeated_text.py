@@ -260,8 +260,9 @@ def remove_repeats(docs: DataFrame, width: int = 400, id_col: str = "doc_id", te
     starts = stored(repeated_spans(texts, width), "repeats")
     spans = starts.groupBy("row").agg(F.collect_set(F.struct(
         F.col("first").alias("begin"), (F.col("last") + width).alias("end"))).alias("spans"))
-    touched = texts.join(spans.hint("shuffle_hash"), "row", "left")
-    return touched
+    touched = may_match(texts, "row", starts, "row").join(spans.hint("shuffle_hash"), "row", "left")
+    others = may_match(texts, "row", starts, "row", other=True)
+    return touched.union(others.withColumn("spans", F.lit(None).cast(touched.schema["spans"].dataType)))
 
 
 def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
