@@ -13,9 +13,9 @@ Shingles are ranked by a fixed-size count sketch over all documents, so phrases
 that many documents share come last and stay out of the prefixes.  Any ranking
 gives the same links; the sketch only keeps lists short.
 
-Documents with equal sets form one class and are compared once.  In each list the
-members are first compared with the least edited one; pairs that are still in
-different components then are compared with each other.  A group of near copies
+Documents with equal sets form one class and are compared once.  Each class is first
+compared with one other, the least edited class in the lists it is in; pairs that share a
+list and are still in different components then are compared with each other.  A group of near copies
 therefore costs about one comparison a copy, and no link between components is lost.
 """
 
@@ -113,16 +113,17 @@ def _entries(width: int, percent: int, counts: np.ndarray, light: int):
 
 
 def _sets(width: int):
-    """Task function: the shingle set of each document with its class."""
+    """Task function: the shingle set of each document with its class, and how many shingles end in each byte."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordHashes()
         for batch in batches:
             found = [shingle_set(text, width, known) for text in batch.column(0).to_pylist()]
             kinds = [int(scramble(s + np.uint64(len(s))).sum(dtype=np.uint64).astype(np.int64)) for s in found]
+            ends = [np.bincount((s & np.uint64(255)).astype(np.int64), minlength=256) for s in found]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(kinds, pa.int64()), pa.array([s.view(np.int64) for s in found], pa.list_(pa.int64()))],
-                ["kind", "found"])
+                [pa.array(kinds, pa.int64()), pa.array([s.view(np.int64) for s in found], pa.list_(pa.int64())),
+                 pa.array(ends, pa.list_(pa.int32()))], ["kind", "found", "ends"])
 
     return run
 
@@ -134,15 +135,29 @@ def _possible(percent: int):
 
 
 def _links(pairs: DataFrame, docs: DataFrame, entries: DataFrame, width: int, percent: int) -> DataFrame:
-    """Those of the class ``pairs`` (a, b) whose shingle sets are similar enough, by comparing the sets."""
+    """Those of the class ``pairs`` (a, b) whose shingle sets are similar enough.
+
+    Two sets share at most as many shingles as their counts by last byte allow.  That short
+    summary settles most pairs that are not similar; the sets themselves decide the others.
+    """
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("kind")).distinct()
     holders = may_match(entries, "kind", wanted, "kind").join(wanted, "kind").groupBy("kind").agg(F.min("id").alias("id"))
-    sets = may_match(docs, "id", holders, "id").select("text").mapInArrow(_sets(width), "kind long, found array<long>")
-    sets = stored(sets.join(wanted, "kind", "left_semi").dropDuplicates(["kind"]), "sets")
-    left, right = (sets.select(F.col("kind").alias(k), F.col("found").alias(f)) for k, f in (("a", "x"), ("b", "y")))
-    both = F.size(F.array_intersect("x", "y"))
-    return pairs.join(left, "a").join(right, "b").where(
-        both * 100 >= (F.size("x") + F.size("y") - both) * percent).select("a", "b")
+    sets = may_match(docs, "id", holders, "id").select("text").mapInArrow(
+        _sets(width), "kind long, found array<long>, ends array<int>")
+    sets = stored(may_match(sets, "kind", wanted, "kind").dropDuplicates(["kind"]), "sets")
+
+    def with_both(pairs: DataFrame, column: str) -> DataFrame:
+        left, right = (sets.select(F.col("kind").alias(k), F.col(column).alias(v)) for k, v in (("a", "x"), ("b", "y")))
+        return pairs.join(left, "a").join(right, "b")
+
+    def enough(shared, x, y):
+        return shared * (100 + percent) >= (x + y) * percent
+
+    total = lambda values: F.aggregate(values, F.lit(0), lambda s, v: s + v)
+    most = total(F.zip_with("x", "y", lambda x, y: F.least(x, y)))
+    close = stored(with_both(pairs, "ends").where(enough(most, total("x"), total("y"))).select("a", "b"), "close-pairs")
+    shared = F.size(F.array_intersect("x", "y"))
+    return with_both(close, "found").where(enough(shared, F.size("x"), F.size("y"))).select("a", "b")
 
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
@@ -173,18 +188,17 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         F.min("kind").alias("low"), F.max("kind").alias("high"), F.min(F.struct("spot", "n", "kind")).alias("hub"))
     shared = stored(shared.where("low <> high").select("key", "hub"), "shared-lists")
     members = stored(may_match(lists, "key", shared, "key").join(shared, "key").distinct(), "members")
-    first = members.select(F.struct("n", "spot", "kind").alias("a"), F.col("hub").alias("b")).where(
+    met = members.select(F.struct("n", "spot", "kind").alias("a"), F.col("hub").alias("b")).where(
         F.col("a.kind") != F.col("b.kind")).where(_possible(percent))
-    pairs = first.select(F.col("a.kind").alias("a"), F.col("b.kind").alias("b")).distinct()
-    links = stored(_links(stored(pairs, "pairs"), docs, entries, width, percent), "first-links")
+    first = met.groupBy(F.col("a.kind").alias("a")).agg(F.min("b").getField("kind").alias("b"))
+    links = stored(_links(stored(first, "pairs"), docs, entries, width, percent), "first-links")
     groups = components(links)
 
     placed = members.join(groups, members["kind"] == groups["node"], "left").select(
         "key", "spot", "n", "kind", F.coalesce("root", "kind").alias("root"), F.col("hub.kind").alias("hub"))
     hubs = groups.select(F.col("node").alias("hub"), F.col("root").alias("hub_root"))
     placed = stored(placed.join(hubs, "hub", "left").withColumn("hub_root", F.coalesce("hub_root", "hub")), "placed")
-    apart = placed.where("root <> hub_root and kind <> hub").alias("a")
-    rest = apart.join(placed.where("kind <> hub").alias("b"), (F.col("a.key") == F.col("b.key")) & (
+    rest = placed.where("root <> hub_root").alias("a").join(placed.alias("b"), (F.col("a.key") == F.col("b.key")) & (
         F.col("a.root") != F.col("b.root")) & ((F.col("b.root") == F.col("b.hub_root")) | (
             F.col("a.kind") < F.col("b.kind"))) & _possible(percent))
     rest = rest.select(F.least("a.kind", "b.kind").alias("a"), F.greatest("a.kind", "b.kind").alias("b")).distinct()
