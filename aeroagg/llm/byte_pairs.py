@@ -26,8 +26,8 @@ from aeroagg.session import read_table
 # Split pattern of the byte-level vocabularies.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
-# Encoded words a task remembers; beyond it the memory is emptied and filled again.
-REMEMBERED_WORDS = 400_000
+# Encoded words a worker remembers; beyond it the memory is emptied and filled again.
+REMEMBERED_WORDS = 1_000_000
 
 
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
@@ -96,6 +96,23 @@ def replay_merges(words: list[bytes], ranks: dict[bytes, int]) -> list[list[int]
     return [next(rest) if token is None else [token] for token in whole]
 
 
+class Encoder:
+    """A vocabulary with the words encoded so far, which later tasks of the same worker find there."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.ranks = ranks
+        self.known: dict[str, bytes] = {}
+
+    def learn(self, words: Iterable[str]) -> None:
+        """Encode those of ``words`` that are not known yet, all together."""
+        words = set(words)
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known.clear()
+        new = [word for word in words if word not in self.known]
+        coded = replay_merges([word.encode("utf-8", "surrogatepass") for word in new], self.ranks)
+        self.known.update(zip(new, (np.array(ids, np.int32).tobytes() for ids in coded)))
+
+
 def _list_array(rows: Iterable[np.ndarray]) -> pa.Array:
     rows = list(rows)
     offsets = np.concatenate([[0], np.cumsum([len(r) for r in rows], dtype=np.int64)]).astype(np.int32)
@@ -110,22 +127,17 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text
     No special tokens are recognised: their spelling is ordinary text.  Other columns
     stay as they are; one already named ``ids_col`` is replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    shared = docs.sparkSession.sparkContext.broadcast(Encoder(ranks))
     others = [c for c in docs.columns if c not in (text_col, ids_col)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, words = shared.value, regex.compile(pattern)
-        known: dict[str, bytes] = {}
+        encoder, words = shared.value, regex.compile(pattern)
         for batch in batches:
             for at in range(0, batch.num_rows, 2000):
                 part = batch.slice(at, 2000)
                 texts = [words.findall(text or "") for text in part.column(part.num_columns - 1).to_pylist()]
-                if len(known) > REMEMBERED_WORDS:
-                    known.clear()
-                new = list({word for text in texts for word in text if word not in known})
-                coded = replay_merges([w.encode("utf-8", "surrogatepass") for w in new], table)
-                known.update(zip(new, (np.array(ids, np.int32).tobytes() for ids in coded)))
-                ids = _list_array(np.frombuffer(b"".join(map(known.__getitem__, text)), np.int32) for text in texts)
+                encoder.learn(word for text in texts for word in text)
+                ids = _list_array(np.frombuffer(b"".join(map(encoder.known.__getitem__, text)), np.int32) for text in texts)
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], ids], [*others, ids_col])
 
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*[f"`{c}`" for c in others]).schema]

@@ -11,8 +11,8 @@ of a large collection is not affordable, so suffixes travel together:
 3. The distinct other stretches are range partitioned by their token, with splitters
    sampled from the tokens.  Every bucket sorts its suffixes by multikey quicksort, first
    by their first half, and only ties by their second half, and compares neighbours.
-4. A token may lead so many stretches that they fill several buckets.  Suffixes of the
-   first and last token of a bucket are therefore also compared across buckets.
+4. A token may lead so many stretches that they fill several buckets.  Where such a token
+   is the first or last of a bucket, its suffixes are also compared across buckets.
 """
 
 from __future__ import annotations
@@ -35,6 +35,8 @@ LEAD = 128
 CHUNK = 1 << 19
 # Stretches a bucket aims at.
 BUCKET_ROWS = 20_000
+# A token that leads more distinct stretches than this may be spread over several buckets.
+SPREAD_ROWS = 2_000
 
 
 def fingerprints(data: np.ndarray, span: int) -> np.ndarray:
@@ -115,15 +117,16 @@ def _cut(width: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            token, content, text = [], [], []
+            token, content, spread, text = [], [], [], []
             for data, wanted in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 for w in wanted:
                     token.append(w["token"])
                     content.append(w["content"])
+                    spread.append(w["spread"])
                     text.append(data[w["start"]:w["start"] + w["suffixes"] + width - 1])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(token, pa.int64()), pa.array(content, pa.int64()), pa.array(text, pa.binary())],
-                ["token", "content", "text"])
+                [pa.array(token, pa.int64()), pa.array(content, pa.int64()), pa.array(spread, pa.int64()),
+                 pa.array(text, pa.binary())], ["token", "content", "spread", "text"])
 
     return run
 
@@ -170,7 +173,7 @@ def _compare(width: int):
                        int(half[i].view(np.int64)), int(rest[i].view(np.int64)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, first, token = [], True, None
+        held, first, token, wide = [], True, None, False
 
         def batch_of(rows):
             columns = list(zip(*rows)) or [()] * 6
@@ -178,14 +181,14 @@ def _compare(width: int):
                                               ["token", "content", "first", "last", "half", "rest"])
 
         for batch in batches:
-            for t, content, text in zip(*(c.to_pylist() for c in batch.columns)):
+            for t, content, spread, text in zip(*(c.to_pylist() for c in batch.columns)):
                 if t != token and held:
-                    yield batch_of(compare(token, held, first))
+                    yield batch_of(compare(token, held, first and wide))
                     held, first = [], False
-                token = t
+                token, wide = t, spread is not None
                 held.append((content, text))
         if held:
-            yield batch_of(compare(token, held, True))
+            yield batch_of(compare(token, held, wide))
 
     return run
 
@@ -207,14 +210,16 @@ def repeated_spans(texts: DataFrame, width: int) -> DataFrame:
     distinct = some.groupBy("token", "content").agg(
         F.count(F.lit(1)).alias("times"), F.min(F.struct("row", "start", "suffixes")).alias("at"))
     distinct = stored(distinct, "distinct-stretches")
+    wide = distinct.groupBy("token").count().where(F.col("count") > SPREAD_ROWS).select("token", F.lit(True).alias("wide"))
+    placed = distinct.join(wide, "token", "left").withColumn("spread", F.when(F.col("wide"), F.col("content")))
     # A text equal to another is cut only once, and only texts that hold a wanted stretch are shuffled.
-    wanted = distinct.groupBy(F.col("at.row").alias("row")).agg(F.collect_list(
-        F.struct("token", "content", F.col("at.start").alias("start"), F.col("at.suffixes").alias("suffixes"))).alias("wanted"))
+    wanted = placed.groupBy(F.col("at.row").alias("row")).agg(F.collect_list(
+        F.struct("token", "content", "spread", F.col("at.start").alias("start"), F.col("at.suffixes").alias("suffixes"))).alias("wanted"))
     cut = may_match(texts, "row", distinct.select(F.col("at.row").alias("row")), "row").join(
         wanted.hint("shuffle_hash"), "row").select("data", "wanted")
-    pieces = stored(cut.mapInArrow(_cut(width), "token long, content long, text binary"), "pieces")
+    pieces = stored(cut.mapInArrow(_cut(width), "token long, content long, spread long, text binary"), "pieces")
     buckets = max(1, -(-pieces.count() // BUCKET_ROWS), texts.sparkSession.sparkContext.defaultParallelism)
-    sorted_ = pieces.repartitionByRange(buckets, "token", "content").sortWithinPartitions("token", "content")
+    sorted_ = pieces.repartitionByRange(buckets, "token", "spread").sortWithinPartitions("token", "content")
     found = stored(sorted_.mapInArrow(
         _compare(width), "token long, content long, first long, last long, half long, rest long"), "compared")
     across = found.where("half is not null").groupBy("token", "half", "rest").agg(

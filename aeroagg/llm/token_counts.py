@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from aeroagg.llm.byte_pairs import PATTERN, VOCABULARY, read_ranks
 from aeroagg.session import read_table
 
-# Nodes of the trie a task keeps; beyond it the trie is emptied and filled again.
-TRIE_NODES = 3_000_000
+# Nodes of the trie a worker keeps; beyond it the trie is emptied and filled again.
+TRIE_NODES = 1_000_000
 
 
 def rank_scores(ranks: dict[bytes, int]) -> dict[bytes, float]:
@@ -72,10 +72,10 @@ def count_tokens(docs: DataFrame, scores: dict[bytes, float], id_col: str = "doc
     ``n_pieces`` is the number of words the pattern finds, ``n_tokens`` the number of tokens
     in their best splits.  A null text has none.  Repeated rows come back as often as they occur.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(scores)
+    shared = docs.sparkSession.sparkContext.broadcast(TokenTrie(scores))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, counts = regex.compile(pattern), TokenTrie(shared.value)
+        words, counts = regex.compile(pattern), shared.value
         for batch in batches:
             pieces, tokens = [], []
             for text in batch.column(1).to_pylist():
