@@ -29,6 +29,8 @@ _FIXED_WIDTH = {
     T.FloatType: 4, T.LongType: 8, T.DoubleType: 8, T.TimestampType: 8,
     T.TimestampNTZType: 8, T.DecimalType: 16,
 }
+# Lookups kept for joins whose results may not be written yet.
+_kept: list[DataFrame] = []
 # Per-row overhead of Spark's row format (null bits and offsets), per column.
 _SLOT_BYTES = 8
 
@@ -74,11 +76,16 @@ def join_lookup(
 
     ``small`` is often an aggregate of the same input as ``large``; it is kept
     (memory, then disk) while it is counted, so the check and the broadcast
-    compute it once.  When it is over the bound it is released and the join
-    shuffles both sides.
+    compute it once, whichever join follows.  ``release_lookups`` frees what is kept.
     """
     kept = small.persist(StorageLevel.MEMORY_AND_DISK)
+    _kept.append(kept)
     if fits_broadcast(kept, limit, byte_limit):
         return large.join(F.broadcast(kept), on, how)
-    kept.unpersist()
-    return large.join(small, on, how)
+    return large.join(kept, on, how)
+
+
+def release_lookups() -> None:
+    """Free the lookups kept by earlier joins; call it once the results of those joins are written."""
+    while _kept:
+        _kept.pop().unpersist()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aeroagg.functions import tokens as T
 from aeroagg.operators.records import parse_route_delay, split_data_lines
-from aeroagg.session import run_dir
+from aeroagg.session import run_dir, state_dir
 from aeroagg.sources.tables import flight_lines
 
 
@@ -33,6 +33,11 @@ def output_root(spark: SparkSession, output_dir: str | None, job: str) -> str:
     return output_dir.rstrip("/") if output_dir else run_dir(spark, job)
 
 
+def state_root(spark: SparkSession, data_dir: str, state: str | None, job: str) -> str:
+    """The caller's folder for a job that builds on its earlier runs, else the one folder kept for ``data_dir``."""
+    return state.rstrip("/") if state else state_dir(spark, job, data_dir)
+
+
 # DuckDB SQL shared by the comparison queries of the jobs: the data lines of ``flight_lines``
 # (one trailing CR removed, split on every comma; DuckDB lists are 1-based, so
 # f[15] is field 14) and their strict route/delay observations, totals and averages.

@@ -30,13 +30,14 @@ BOM = "﻿"
 def flight_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivery: lines, header lines, data lines, repeated data lines and headers past line 1.
 
-    Lines are first counted per (delivery, value), so a data line repeated n
-    times contributes n - 1 repeats; a second aggregate rolls those groups up
-    per delivery.
+    Lines are first counted per delivery and distinct line, so a data line repeated n
+    times contributes n - 1 repeats; a second aggregate rolls those groups up per
+    delivery.  Two 64-bit hashes stand for a line, so no text is shuffled.
     """
     lines = flight_lines(spark, data_dir).select(
-        *DELIVERY, "line_no", "value", T.is_header("value").alias("is_header"))
-    per_value = lines.groupBy(*DELIVERY, "value", "is_header").agg(
+        *DELIVERY, "line_no", F.xxhash64("value").alias("h1"), F.xxhash64(F.lit(1), "value").alias("h2"),
+        T.is_header("value").alias("is_header"))
+    per_value = lines.groupBy(*DELIVERY, "h1", "h2", "is_header").agg(
         F.count(F.lit(1)).alias("n"),
         F.count(F.when(F.col("line_no") > 1, 1)).alias("past_first"),
     )
@@ -82,9 +83,13 @@ FROM d GROUP BY 1, 2"""
 
 
 def repeated_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Data lines occurring two or more times within one delivery, with their count and first line."""
-    data = drop_header_lines(flight_lines(spark, data_dir))
-    groups = data.groupBy(*DELIVERY, "value").agg(
+    """Data lines occurring two or more times within one delivery, with their count and first line.
+
+    Lines are counted by hash first; only the text of lines whose hash occurs again is compared.
+    """
+    data = drop_header_lines(flight_lines(spark, data_dir)).withColumn("hash", F.xxhash64("value"))
+    again = data.groupBy(*DELIVERY, "hash").count().where("count >= 2").select(*DELIVERY, "hash")
+    groups = join_lookup(data, again, [*DELIVERY, "hash"]).groupBy(*DELIVERY, "value").agg(
         F.count(F.lit(1)).alias("copies"), F.min("line_no").alias("first_line_no"))
     return groups.where(F.col("copies") >= 2)
 

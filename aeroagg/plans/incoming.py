@@ -19,11 +19,12 @@ from aeroagg.operators.aggregates import merge_route_totals as merge_totals
 from aeroagg.operators.aggregates import route_delay_totals as totals_of
 from aeroagg.operators.aggregates import with_average
 from aeroagg.operators.joins import join_lookup
-from aeroagg.plans.common import DATA_LINES_SQL, output_root
+from aeroagg.plans.common import DATA_LINES_SQL, output_root, state_root
 from aeroagg.plans.deliveries import DELIVERY, first_deliveries
 from aeroagg.plans.routes import observations, top_delayed_routes_of
 from aeroagg.plans.stored import MERGED_TOTALS_SQL, stored_batch_totals
-from aeroagg.sources.sinks import committed_runs, path_exists, write_table, write_top_routes
+from aeroagg.session import new_run_id
+from aeroagg.sources.sinks import committed_runs, write_table, write_top_routes
 from aeroagg.sources.tables import flight_lines, incoming_lines
 
 # Statuses of lines that are set aside instead of loaded.
@@ -148,7 +149,7 @@ def append_incoming_to_archive(spark: SparkSession, data_dir: str, archive_dir:
     again, so rerunning the same drop after a stop appends nothing.  The check is
     an anti-join with the archive's delivery list, a file-level table.
     """
-    root = output_root(spark, archive_dir, "flight_archive")
+    root = state_root(spark, data_dir, archive_dir, "flight_archive")
     bad, good = split_by_status(incoming_lines(spark, data_dir))
     write_table(bad, f"{root}/quarantine")
     present = read_archive(spark, data_dir, root).select(*DELIVERY).distinct()
@@ -165,43 +166,43 @@ WHERE status IN ('ok', 'header')
   AND (file_name, landed_at) NOT IN (SELECT DISTINCT (file_name, landed_at) FROM flight_lines)"""
 
 
-def drop_id(lines: DataFrame) -> str:
-    """A content id for a drop: its delivery count and the XOR of 64-bit hashes of its deliveries.
-
-    Computed by a one-row aggregate over the distinct deliveries.
-    """
-    row = lines.select(*DELIVERY).distinct().agg(
-        F.count(F.lit(1)).alias("n"),
-        F.coalesce(F.bit_xor(F.xxhash64(*DELIVERY)), F.lit(0)).alias("h"),
-    ).first()
-    return f"{row['n']}-{row['h'] & 0xFFFFFFFFFFFFFFFF:016x}"
-
-
 def upsert_route_totals(spark: SparkSession, data_dir: str, totals_dir: str | None = None) -> DataFrame:
-    """Add the route totals of a drop's valid lines to the stored batch totals, once per drop.
-
-    Only the earliest delivery of each incoming file counts.  The drop's totals
-    are stored as their own batch under ``totals_dir/applied/drop=<id>``; a drop
-    whose batch is already committed is not applied again, so a rerun or a
-    restart after a stop changes nothing.  Malformed lines are quarantined.
+    """Add the route totals of a drop's valid lines to the stored batch totals, each file once.
+
+    Only the earliest delivery of each incoming file counts, and only files that no
+    earlier run has applied.  One table, ``totals_dir/applied/run=<id>``, holds a run's
+    totals and the names of its files, so both are committed together or not at all: a
+    stop at any point leaves nothing half applied, and a rerun changes nothing.
+    Malformed lines go to ``totals_dir/quarantine/run=<id>``; the quarantine of a stopped
+    run has no applied run of the same id.
     """
-    root = output_root(spark, totals_dir, "route_totals")
+    root = state_root(spark, data_dir, totals_dir, "route_totals")
     drop = first_deliveries(incoming_lines(spark, data_dir))
-    did = drop_id(drop)
-    applied = f"{root}/applied/drop={did}"
-    if not path_exists(spark, f"{applied}/_SUCCESS"):
+    applied = _applied(spark, root)
+    if applied is not None:
+        drop = join_lookup(drop, applied.where("file_name IS NOT NULL").select("file_name").distinct(), "file_name", "left_anti")
+    if not drop.isEmpty():
+        run = new_run_id()
         bad, _ = split_by_status(drop)
         ok = with_status(drop).where(F.col("status") == "ok").select("value")
-        batch = totals_of(observations(ok)).select(
-            F.lit(f"drop={did}").alias("batch_id"), "route", "delay_sum", "flight_count")
-        write_table(bad, f"{root}/quarantine/drop={did}", run=False)
-        write_table(batch, applied, run=False)
-    batches = [stored_batch_totals(spark, data_dir).select("batch_id", "route", "delay_sum", "flight_count")]
-    for path in committed_runs(spark, f"{root}/applied", prefix="drop="):
-        batches.append(spark.read.parquet(path).select("batch_id", "route", "delay_sum", "flight_count"))
+        totals = totals_of(observations(ok)).select(
+            F.lit(run).alias("batch_id"), "route", "delay_sum", "flight_count", F.lit(None).cast("string").alias("file_name"))
+        files = drop.select("file_name").distinct().select(
+            F.lit(run).alias("batch_id"), F.lit(None).cast("string").alias("route"), F.lit(0).cast("bigint").alias("delay_sum"),
+            F.lit(0).cast("bigint").alias("flight_count"), "file_name")
+        write_table(bad, f"{root}/quarantine/run={run}", run=False)
+        write_table(totals.union(files), f"{root}/applied/run={run}", run=False)
+    stored = stored_batch_totals(spark, data_dir).select("batch_id", "route", "delay_sum", "flight_count")
+    batches = [stored, *([] if (new := _applied(spark, root)) is None else [new.where("route IS NOT NULL").select(*stored.columns)])]
     return with_average(merge_totals(*batches)).select("route", "delay_sum", "flight_count", "avg_delay")
 
 
+def _applied(spark: SparkSession, root: str) -> DataFrame | None:
+    """Totals and file names of all committed runs under ``root``; None before the first."""
+    runs = committed_runs(spark, f"{root}/applied")
+    return spark.read.parquet(*runs) if runs else None
+
+
 UPSERT_ROUTE_TOTALS_SQL = MERGED_TOTALS_SQL.replace("), merged AS", "), stored_merged AS", 1) + ", " + \
     INCOMING_STATUS_SQL.replace("WITH inc AS", "inc AS", 1).replace(
         "  FROM incoming_lines\n", """  FROM incoming_lines

@@ -171,8 +171,8 @@ def importance_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
         ).first()
         scores = new.drop("old")
         if delta < tol:
-            break
-    return scores.select("code", "score")
+            return scores.select("code", "score")
+    raise RuntimeError(f"scores did not settle within {max_rounds} rounds")
 
 
 def airport_importance_rank(spark: SparkSession, data_dir: str) -> DataFrame:

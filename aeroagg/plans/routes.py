@@ -19,7 +19,7 @@ from aeroagg.operators.ranking import route_rank, rank_order, sequential_rank, t
 from aeroagg.plans.common import DATA_LINES_SQL, archive_fields, archive_observations, observations, output_root
 from aeroagg.sources.sinks import latest_run, write_route_averages, write_top_routes
 from aeroagg.sources.tables import flight_lines
-from aeroagg.sources.text import scan_route_averages
+from aeroagg.sources.text import scan_flight_lines, scan_route_averages
 
 
 # ---------------------------------------------------------------- DataFrame-level jobs
@@ -106,6 +106,16 @@ def top_delayed_routes_staged(
     return ranking
 
 
+def folder_to_route_report(spark: SparkSession, input_dir: str, output_dir: str, k: int = 100) -> str:
+    """Rank the routes of all text files in ``input_dir`` and write the report; return the folder it is in.
+
+    The report is one file of ``route<TAB>average`` lines in rank order.  It takes the place of
+    earlier reports for readers of the newest run (``sinks.read_report_lines``); their files stay.
+    """
+    ranking = top_delayed_routes_of(scan_flight_lines(spark, input_dir).select("value"), k)
+    return write_top_routes(ranking, output_dir)
+
+
 TOP_DELAYED_ROUTES_STAGED_SQL = TOP_DELAYED_ROUTES_SQL
 
 
@@ -237,24 +247,22 @@ GROUP BY pair"""
 def route_direction_asymmetry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Airport pairs flown both ways: each direction's average and their difference.
 
-    Both sides of the self-join are per-route averages (one row per route), so
-    the join shuffles route-level rows, not flights.
+    Flights are grouped once, by unordered pair, with a sum and a count per direction.
     """
-    lines = archive_fields(spark, data_dir)
     guarded = F.col("f")
-    obs = lines.select(
-        T.field(guarded, T.POS_ORIGIN).alias("a"), T.field(guarded, T.POS_DEST).alias("b"),
-        T.delay_or_zero(T.field(guarded, T.POS_ARR_DELAY)).alias("delay"),
-    )
-    avg = with_average(totals_of(obs, by=("a", "b"))).select("a", "b", "avg_delay")
-    fwd = avg.where(F.col("a") < F.col("b"))
-    back = avg.select(F.col("b").alias("a"), F.col("a").alias("b"), F.col("avg_delay").alias("backward_avg"))
-    return fwd.join(back, ["a", "b"]).select(
-        F.concat("a", F.lit("-"), "b").alias("forward_route"),
-        F.col("avg_delay").alias("forward_avg"),
-        "backward_avg",
-        (F.col("avg_delay") - F.col("backward_avg")).alias("difference"),
-    )
+    origin, dest = T.field(guarded, T.POS_ORIGIN), T.field(guarded, T.POS_DEST)
+    obs = archive_fields(spark, data_dir).select(
+        F.least(origin, dest).alias("a"), F.greatest(origin, dest).alias("b"), (origin < dest).alias("forward"),
+        T.delay_or_zero(T.field(guarded, T.POS_ARR_DELAY)).cast("bigint").alias("delay"))
+
+    def average(direction):
+        return F.call_function("div", F.sum(F.when(direction, F.col("delay"))), F.count(F.when(direction, 1))).cast("int")
+
+    both = obs.where("a <> b").groupBy("a", "b").agg(
+        average(F.col("forward")).alias("forward_avg"), average(~F.col("forward")).alias("backward_avg"))
+    return both.where("forward_avg IS NOT NULL AND backward_avg IS NOT NULL").select(
+        F.concat("a", F.lit("-"), "b").alias("forward_route"), "forward_avg", "backward_avg",
+        (F.col("forward_avg") - F.col("backward_avg")).alias("difference"))
 
 
 ROUTE_DIRECTION_ASYMMETRY_SQL = DATA_LINES_SQL + """,

@@ -8,7 +8,9 @@ output, and a failed run never leaves a half-written current report.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
+from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,12 +38,32 @@ def child_dirs(spark: SparkSession, path: str) -> list[str]:
     return _list_dirs(spark, path)
 
 
+def _full_path(path: str) -> str:
+    """``path`` with its scheme and without trailing slash, so that paths to one folder are equal."""
+    parts = urlparse(path)
+    if parts.scheme in ("", "file"):
+        return "file:" + os.path.realpath(parts.path)
+    return f"{parts.scheme}://{parts.netloc}{parts.path.rstrip('/')}"
+
+
+def input_roots(df: DataFrame) -> list[str]:
+    """Folders and files that ``df`` was told to read, not the files found there."""
+    leaves, roots = df._jdf.queryExecution().analyzed().collectLeaves(), []
+    for i in range(leaves.size()):
+        leaf = leaves.apply(i)
+        if leaf.getClass().getSimpleName() == "LogicalRelation" and leaf.relation().getClass().getSimpleName() == "HadoopFsRelation":
+            paths = leaf.relation().location().rootPaths()
+            roots += [paths.apply(j).toString() for j in range(paths.size())]
+    return roots
+
+
 def _check_not_input(df: DataFrame, target: str) -> None:
-    root = target.rstrip("/")
-    for f in df.inputFiles():
-        plain = f.split(":", 1)[-1] if f.startswith("file:") else f
-        if plain.startswith(root.split(":", 1)[-1] if root.startswith("file:") else root):
-            raise ValueError(f"output folder {target} holds input file {f}")
+    """Refuse an output folder that is, holds or lies in something ``df`` reads."""
+    out = _full_path(target) + "/"
+    for root in input_roots(df):
+        read = _full_path(root) + "/"
+        if read.startswith(out) or out.startswith(read):
+            raise ValueError(f"output folder {target} overlaps with input {root}")
 
 
 def new_run_path(root: str) -> str:
@@ -62,12 +84,14 @@ def write_tsv_lines(df: DataFrame, root: str, columns: Sequence[str], order: Seq
                     single_file: bool = True) -> str:
     """Write headerless UTF-8 ``col1<TAB>col2...`` lines in ``order``; return the run folder.
 
+    A null value is written as an empty field, so every line has the same fields.
+
     With ``single_file`` one writer task sorts and writes all rows (for reports of
     bounded size: a top-k or one row per route).  Otherwise Spark range-partitions
     the rows and writes ordered part files (part-00000 first).
     """
     _check_not_input(df, root)
-    line = F.concat_ws("\t", *[F.col(c).cast("string") for c in columns]).alias("value")
+    line = F.concat_ws("\t", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in columns]).alias("value")
     if single_file:
         out = df.repartition(1).sortWithinPartitions(*order).select(line)
     else:
@@ -126,7 +150,6 @@ def write_table(df: DataFrame, root: str, partition_by: Sequence[str] = (), run:
     With ``run`` the table goes to a new ``run=<id>`` folder under ``root``;
     otherwise to ``root`` itself, which must not exist yet.
     """
-    _check_not_input(df, root)
     path = new_run_path(root) if run else root.rstrip("/")
     writer = df.write.mode("errorifexists")
     if partition_by:

@@ -5,9 +5,9 @@ from __future__ import annotations
 import contextlib
 import io
 
+from aeroagg.plans import deliveries, routes
 from aeroagg.plans.routes import top_delayed_routes_of
-from aeroagg.sources.tables import spread_lines
-from tests.builders import HEADER, flight, lines_frame
+from tests.builders import HEADER, flight, lines_frame, write_tables
 
 
 def _plan(df) -> str:
@@ -39,13 +39,8 @@ def test_each_line_is_split_once(spark):
     assert physical.count("split(") <= 2
 
 
-def test_large_scans_are_not_spread(spark, tmp_path):
-    path = str(tmp_path / "many")
-    cores = spark.sparkContext.defaultParallelism
-    lines_frame(spark, [flight(day=1 + i % 28) for i in range(cores * 4)]).repartition(cores * 2) \
-        .write.parquet(path)
-    many = spark.read.option("maxPartitionBytes", "1").parquet(path)
-    assert many.rdd.getNumPartitions() >= cores
-    assert spread_lines(many) is many
-    one = lines_frame(spark, [flight()]).coalesce(1)
-    assert spread_lines(one).rdd.getNumPartitions() == cores
+def test_archive_is_scanned_once_and_no_line_text_is_shuffled(spark, tmp_path):
+    data = write_tables(spark, str(tmp_path / "d"), flight_lines=lines_frame(spark, [flight(), flight(origin="BBB", dest="AAA")]))
+    assert _plan(routes.route_direction_asymmetry(spark, data)).count("FileScan") == 1
+    for line in _plan(deliveries.flight_file_inventory(spark, data)).splitlines():
+        assert "hashpartitioning" not in line or "value" not in line
