@@ -112,18 +112,25 @@ def _entries(width: int, percent: int, counts: np.ndarray, light: int):
     return run
 
 
-def _sets(width: int):
-    """Task function: the shingle set of each document with its class, and how many shingles end in each byte."""
+def _endings(found: np.ndarray) -> np.ndarray:
+    """How many shingles of a set end in each byte: a summary much shorter than the set."""
+    return np.bincount((found & np.uint64(255)).astype(np.int64), minlength=256).astype(np.int32)
+
+
+def _shingles(found: np.ndarray) -> np.ndarray:
+    return found.view(np.int64)
+
+
+def _describe(width: int, describe, kind: pa.DataType):
+    """Task function: each document's class and what ``describe`` makes of its shingle set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordHashes()
         for batch in batches:
             found = [shingle_set(text, width, known) for text in batch.column(0).to_pylist()]
             kinds = [int(scramble(s + np.uint64(len(s))).sum(dtype=np.uint64).astype(np.int64)) for s in found]
-            ends = [np.bincount((s & np.uint64(255)).astype(np.int64), minlength=256) for s in found]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(kinds, pa.int64()), pa.array([s.view(np.int64) for s in found], pa.list_(pa.int64())),
-                 pa.array(ends, pa.list_(pa.int32()))], ["kind", "found", "ends"])
+                [pa.array(kinds, pa.int64()), pa.array([describe(s) for s in found], pa.list_(kind))], ["kind", "value"])
 
     return run
 
@@ -134,30 +141,31 @@ def _possible(percent: int):
     return most * (100 + percent) >= (F.col("a.n") + F.col("b.n")) * percent
 
 
+def _with_both(pairs: DataFrame, docs: DataFrame, entries: DataFrame, task, schema: str, name: str) -> DataFrame:
+    """The class ``pairs`` (a, b) with what ``task`` says of each class, as ``x`` and ``y``; only documents of these classes are read."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("kind")).distinct()
+    holders = may_match(entries, "kind", wanted, "kind").join(wanted, "kind").groupBy("kind").agg(F.min("id").alias("id"))
+    found = may_match(docs, "id", holders, "id").select("text").mapInArrow(task, schema)
+    found = stored(may_match(found, "kind", wanted, "kind").dropDuplicates(["kind"]), name)
+    return pairs.join(found.toDF("a", "x"), "a").join(found.toDF("b", "y"), "b")
+
+
 def _links(pairs: DataFrame, docs: DataFrame, entries: DataFrame, width: int, percent: int) -> DataFrame:
     """Those of the class ``pairs`` (a, b) whose shingle sets are similar enough.
 
     Two sets share at most as many shingles as their counts by last byte allow.  That short
-    summary settles most pairs that are not similar; the sets themselves decide the others.
+    summary settles most pairs that are not similar; whole sets are made and moved for the others only.
     """
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("kind")).distinct()
-    holders = may_match(entries, "kind", wanted, "kind").join(wanted, "kind").groupBy("kind").agg(F.min("id").alias("id"))
-    sets = may_match(docs, "id", holders, "id").select("text").mapInArrow(
-        _sets(width), "kind long, found array<long>, ends array<int>")
-    sets = stored(may_match(sets, "kind", wanted, "kind").dropDuplicates(["kind"]), "sets")
-
-    def with_both(pairs: DataFrame, column: str) -> DataFrame:
-        left, right = (sets.select(F.col("kind").alias(k), F.col(column).alias(v)) for k, v in (("a", "x"), ("b", "y")))
-        return pairs.join(left, "a").join(right, "b")
-
     def enough(shared, x, y):
         return shared * (100 + percent) >= (x + y) * percent
 
     total = lambda values: F.aggregate(values, F.lit(0), lambda s, v: s + v)
     most = total(F.zip_with("x", "y", lambda x, y: F.least(x, y)))
-    close = stored(with_both(pairs, "ends").where(enough(most, total("x"), total("y"))).select("a", "b"), "close-pairs")
+    short = _with_both(pairs, docs, entries, _describe(width, _endings, pa.int32()), "kind long, value array<int>", "summaries")
+    close = stored(short.where(enough(most, total("x"), total("y"))).select("a", "b"), "close-pairs")
+    whole = _with_both(close, docs, entries, _describe(width, _shingles, pa.int64()), "kind long, value array<long>", "sets")
     shared = F.size(F.array_intersect("x", "y"))
-    return with_both(close, "found").where(enough(shared, F.size("x"), F.size("y"))).select("a", "b")
+    return whole.where(enough(shared, F.size("x"), F.size("y"))).select("a", "b")
 
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
