@@ -13,7 +13,7 @@ import heapq
 import os
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import accumulate
+from itertools import accumulate, islice
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 # Encoded words a worker remembers; beyond it the memory is emptied and filled again.
 REMEMBERED_WORDS = 1_000_000
+# Words of at least this many bytes can hold one pair very often and are merged place by place.
+LONG_WORD = 64
 
 
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
@@ -36,16 +38,84 @@ def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in lines.select(F.col("p")[0], F.col("p")[1]).collect()}
 
 
-def replay_merges(words: list[bytes], ranks: dict[bytes, int]) -> list[list[int]]:
-    """Token ids of each word.
+class Merges:
+    """The token pairs a vocabulary can merge, as sorted arrays, with the rank of what each makes."""
+
+    none = np.iinfo(np.int32).max
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.ranks = ranks
+        self.single = np.array([ranks[bytes([byte])] for byte in range(256)], np.int64)
+        pairs = {(ranks[token[:at]] << 32) + ranks[token[at:]]: rank for token, rank in ranks.items()
+                 for at in range(1, len(token)) if token[:at] in ranks and token[at:] in ranks}
+        self.pairs = np.array(sorted(pairs) or [-1], np.int64)
+        self.made = np.array([pairs.get(pair, self.none) for pair in self.pairs.tolist()], np.int64)
+
+    def of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank of each pair of neighbours, or ``none`` where they don't merge."""
+        pair = (left << 32) + right
+        at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == pair, self.made[at], self.none)
+
+
+def replay_merges(words: list[bytes], merges: Merges) -> list[bytes]:
+    """Token ids of each word, as the bytes of 32-bit integers.
 
     A word that is a token itself is that token.  In every other word the pair of lowest
     rank is merged first, the leftmost one among equals.
     """
-    whole = [ranks.get(word) for word in words]
-    split = [word for word, token in zip(words, whole) if token is None]
-    text = b"".join(split)
-    bounds = [0, *accumulate(map(len, split))]
+    coded = [None if rank is None else np.int32(rank).tobytes() for rank in map(merges.ranks.get, words)]
+    for replay, low, high in ((_replay_short, 0, LONG_WORD), (_replay_long, LONG_WORD, np.inf)):
+        todo = [i for i, word in enumerate(words) if coded[i] is None and low <= len(word) < high]
+        for i, ids in zip(todo, replay([words[i] for i in todo], merges)):
+            coded[i] = ids
+    return coded
+
+
+def _replay_short(words: list[bytes], merges: Merges) -> Iterator[bytes]:
+    """Merge each rank in all words at once, in a word one place at a time."""
+    gap = merges.none
+    data = np.frombuffer(b"\0".join([b"", *words, b""]), np.uint8)
+    ends = np.cumsum([0, *(len(word) + 1 for word in words)])
+    token = merges.single[data]
+    token[ends] = gap
+    word_of = np.repeat(np.arange(len(ends)), np.diff(ends, append=len(data)))
+    after, before = np.arange(1, len(data) + 1), np.arange(-1, len(data) - 1)
+    pair = np.append(merges.of(token[:-1], token[1:]), gap)
+
+    places: dict[int, list[int]] = defaultdict(list)
+    for place in np.flatnonzero(pair != gap).tolist():
+        places[int(pair[place])].append(place)
+    order = list(places)
+    heapq.heapify(order)
+    while order:
+        rank = heapq.heappop(order)
+        start = np.unique(places.pop(rank))
+        start = start[pair[start] == rank]
+        if not len(start):
+            continue
+        leftmost = np.diff(word_of[start], prepend=-1) > 0
+        later, start = start[~leftmost], start[leftmost]
+        middle = after[start]
+        end, left = after[middle], before[start]
+        token[start], token[middle], pair[middle] = rank, -1, gap
+        after[start], before[end] = end, start
+        touched = np.concatenate([left, start])
+        found = pair[touched] = merges.of(token[touched], token[after[touched]])
+        merging = found != gap
+        for new, place in zip([*found[merging].tolist(), *[rank] * len(later)], [*touched[merging].tolist(), *later.tolist()]):
+            if new not in places:
+                heapq.heappush(order, new)
+            places[new].append(place)
+    left = token >= 0
+    ids, bounds = token[left].astype(np.int32).tobytes(), (np.cumsum(left)[ends] * 4).tolist()
+    return (ids[begin:end - 4] for begin, end in zip(bounds, bounds[1:]))
+
+
+def _replay_long(words: list[bytes], merges: Merges) -> Iterator[bytes]:
+    """Merge each rank at one place after the other, which a word with very many equal pairs needs."""
+    ranks, text = merges.ranks, b"".join(words)
+    bounds = [0, *accumulate(map(len, words))]
     edge = set(bounds)
     after, before = list(range(1, len(text) + 1)), list(range(-1, len(text)))
     places: dict[int, list[int]] = defaultdict(list)
@@ -85,32 +155,40 @@ def replay_merges(words: list[bytes], ranks: dict[bytes, int]) -> list[list[int]
                     heapq.heappush(order, rank)
                 places[rank].extend(todo[i + 1:])
                 break
-    encoded = []
     for begin, end in zip(bounds, bounds[1:]):
         ids = []
         while begin < end:
             ids.append(ranks[text[begin:after[begin]]])
             begin = after[begin]
-        encoded.append(ids)
-    rest = iter(encoded)
-    return [next(rest) if token is None else [token] for token in whole]
+        yield np.array(ids, np.int32).tobytes()
+
+
+class Numbers(dict):
+    """Numbers for words, in the order in which they are first looked up."""
+
+    def __missing__(self, word: str) -> int:
+        number = self[word] = len(self)
+        return number
 
 
 class Encoder:
     """A vocabulary with the words encoded so far, which later tasks of the same worker find there."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.ranks = ranks
-        self.known: dict[str, bytes] = {}
-
-    def learn(self, words: Iterable[str]) -> None:
-        """Encode those of ``words`` that are not known yet, all together."""
-        words = set(words)
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        new = [word for word in words if word not in self.known]
-        coded = replay_merges([word.encode("utf-8", "surrogatepass") for word in new], self.ranks)
-        self.known.update(zip(new, (np.array(ids, np.int32).tobytes() for ids in coded)))
+        self.merges = Merges(ranks)
+        self.numbers, self.coded = Numbers(), []
+
+    def encode(self, texts: Iterable[str | None], pattern: regex.Pattern) -> Iterator[np.ndarray]:
+        """Token ids of each text.  The words that are new in any of them are encoded together."""
+        if len(self.coded) > REMEMBERED_WORDS:
+            self.numbers, self.coded = Numbers(), []
+        numbered = []
+        for text in texts:
+            words = pattern.findall(text or "")
+            numbered.append(np.fromiter(map(self.numbers.__getitem__, words), np.int32, len(words)))
+        new = islice(self.numbers, len(self.coded), None)
+        self.coded += replay_merges([word.encode("utf-8", "surrogatepass") for word in new], self.merges)
+        return (np.frombuffer(b"".join(map(self.coded.__getitem__, text.tolist())), np.int32) for text in numbered)
 
 
 def _list_array(rows: Iterable[np.ndarray]) -> pa.Array:
@@ -133,12 +211,10 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, words = shared.value, regex.compile(pattern)
         for batch in batches:
+            ids = encoder.encode((text.as_py() for text in batch.column(batch.num_columns - 1)), words)
             for at in range(0, batch.num_rows, 2000):
                 part = batch.slice(at, 2000)
-                texts = [words.findall(text or "") for text in part.column(part.num_columns - 1).to_pylist()]
-                encoder.learn(word for text in texts for word in text)
-                ids = _list_array(np.frombuffer(b"".join(map(encoder.known.__getitem__, text)), np.int32) for text in texts)
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], ids], [*others, ids_col])
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], _list_array(islice(ids, part.num_rows))], [*others, ids_col])
 
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*[f"`{c}`" for c in others]).schema]
     return docs.select(*[f"`{c}`" for c in others], F.col(text_col).cast("string")).mapInArrow(
@@ -153,7 +229,8 @@ def decode_ids(docs: DataFrame, ranks: dict[bytes, int], ids_col: str = "token_i
         token = {rank: data for data, rank in shared.value.items()}
         for batch in batches:
             column = batch.column(batch.schema.get_field_index(ids_col))
-            data = [b"".join(map(token.__getitem__, ids or ())) for ids in column.to_pylist()]
+            ids, ends = column.flatten().to_numpy(zero_copy_only=False), np.cumsum(column.value_lengths().fill_null(0))
+            data = [b"".join(map(token.__getitem__, text.tolist())) for text in np.split(ids, ends[:-1])]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(data, pa.binary())], [*batch.schema.names, data_col])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)

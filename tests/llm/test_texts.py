@@ -6,6 +6,7 @@ import os
 import random
 import zlib
 
+import numpy as np
 import pytest
 import tiktoken
 
@@ -37,7 +38,10 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, ranks):
 
 def test_a_new_pair_of_lower_rank_is_merged_at_once():
     ranks = {bytes([b]): i for i, b in enumerate(b"abcd")} | {b"cd": 4, b"abcd": 5, b"ab": 6}
-    assert byte_pairs.replay_merges([b"abcdab", b"ab", b"abcab"], ranks) == [[5, 6], [6], [6, 2, 6]]
+    ranks |= {bytes([b]): 7 + b for b in range(256) if b not in b"abcd"}
+    words = [b"abcdab", b"ab", b"abcab", b"abcdab" * 20]
+    coded = byte_pairs.replay_merges(words, byte_pairs.Merges(ranks))
+    assert [np.frombuffer(ids, np.int32).tolist() for ids in coded] == [[5, 6], [6], [6, 2, 6], [5, 6] * 20]
 
 
 def test_token_counts_equal_the_best_split(spark):
