@@ -27,7 +27,9 @@ from aeroagg.session import read_table
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 # Encoded words a worker remembers; beyond it the memory is emptied and filled again.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 300_000
+# Words whose merges are replayed together, which bounds the memory for their places.
+WORDS_AT_ONCE = 150_000
 # Words of at least this many bytes can hold one pair very often and are merged place by place.
 LONG_WORD = 64
 
@@ -79,9 +81,9 @@ def _replay_short(words: list[bytes], merges: Merges) -> Iterator[bytes]:
     ends = np.cumsum([0, *(len(word) + 1 for word in words)])
     token = merges.single[data]
     token[ends] = gap
-    word_of = np.repeat(np.arange(len(ends)), np.diff(ends, append=len(data)))
-    after, before = np.arange(1, len(data) + 1), np.arange(-1, len(data) - 1)
-    pair = np.append(merges.of(token[:-1], token[1:]), gap)
+    word_of = np.repeat(np.arange(len(ends), dtype=np.int32), np.diff(ends, append=len(data)))
+    after, before = np.arange(1, len(data) + 1, dtype=np.int32), np.arange(-1, len(data) - 1, dtype=np.int32)
+    pair = np.append(merges.of(token[:-1], token[1:]), gap).astype(np.int32)
 
     places: dict[int, list[int]] = defaultdict(list)
     for place in np.flatnonzero(pair != gap).tolist():
@@ -187,7 +189,8 @@ class Encoder:
             words = pattern.findall(text or "")
             numbered.append(np.fromiter(map(self.numbers.__getitem__, words), np.int32, len(words)))
         new = islice(self.numbers, len(self.coded), None)
-        self.coded += replay_merges([word.encode("utf-8", "surrogatepass") for word in new], self.merges)
+        while words := [word.encode("utf-8", "surrogatepass") for word in islice(new, WORDS_AT_ONCE)]:
+            self.coded += replay_merges(words, self.merges)
         return (np.frombuffer(b"".join(map(self.coded.__getitem__, text.tolist())), np.int32) for text in numbered)
 
 
