@@ -73,14 +73,18 @@ def containment(a: Column, b: Column) -> Column:
     Equal sketches, two empty ones included, give 1.  An empty sketch has nothing in common
     with any other.
     """
-    both = F.struct(a.alias("a"), b.alias("b"), F.least(_complete_below(a), _complete_below(b)).alias("limit"))
-
     def share(x: Column) -> Column:
-        left, right = (F.filter(x[side], lambda h: h < x["limit"]) for side in "ab")
-        return _let(F.struct(left.alias("a"), right.alias("b")), lambda y: F.size(F.array_intersect(y["a"], y["b"]))
-                    / F.greatest(F.least(F.size(y["a"]), F.size(y["b"])), F.lit(1)))
+        least = F.least(F.size(x["a"]), F.size(x["b"]))
+        equal = (F.size(x["a"]) == F.size(x["b"])).cast("double")
+        return F.when(least == 0, equal).otherwise(F.size(F.array_intersect(x["a"], x["b"])) / least)
+
+    def comparable(x: Column) -> Column:
+        limit = F.least(_complete_below(x["a"]), _complete_below(x["b"]))
+        cut = _let(limit, lambda m: F.struct(*[F.filter(x[side], lambda h: h < m).alias(side) for side in "ab"]))
+        empty = (F.size(x["a"]) == 0) | (F.size(x["b"]) == 0)
+        return F.when(empty, F.struct(x["a"].alias("a"), x["b"].alias("b"))).otherwise(cut)
 
-    return F.when((F.size(a) == 0) | (F.size(b) == 0), (F.size(a) == F.size(b)).cast("double")).otherwise(_let(both, share))
+    return _let(_let(F.struct(a.alias("a"), b.alias("b")), comparable), share)
 
 
 def as_text(a: Column) -> Column:

@@ -36,7 +36,7 @@ def test_every_hash_below_the_threshold_is_retained(spark):
     texts = [" ".join(words(rng, n)) for n in (8, 20, 60, 400, 6000)]
     texts.append(" ".join(["again and again the very same"] * 3000))
     every = spark.createDataFrame([(t,) for t in texts], "text string").select(
-        P.sketch(F.col("text")), P._shingle_hashes(F.split("text", " "))).collect()
+        P.sketch(F.col("text")), P._let(F.split("text", " "), P._shingle_hashes)).collect()
     for found, hashes in every:
         low = sorted({h for h in hashes if h < P.THRESHOLD})
         assert found == (low if len(low) >= P.LEAST else sorted(set(hashes))[:P.LEAST])
@@ -48,7 +48,7 @@ def test_sketches_merge_to_that_of_both_texts(spark):
         pair = [" ".join(words(rng, k)) for k in (n, m)]
         row = spark.createDataFrame([tuple(pair)], "a string, b string").select(
             P.merged(P.sketch(F.col("a")), P.sketch(F.col("b"))),
-            P._retained(F.concat(*[P._shingle_hashes(F.split(c, " ")) for c in "ab"]))).first()
+            P._retained(F.concat(*[P._let(F.split(c, " "), P._shingle_hashes) for c in "ab"]))).first()
         assert row[0] == row[1]
 
 
