@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +12,15 @@ from aeroagg.session import run_dir
 
 # Hash buckets of a prefilter: its broadcast side never has more rows than this, whatever the input.
 FILTER_BUCKETS = 1 << 20
+# Rows that a Python task turns into objects at a time; record batches hold up to 10,000.
+SLICE_ROWS = 256
+
+
+def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` a few at a time, so that a task's memory doesn't follow the size of a batch."""
+    for batch in batches:
+        for at in range(0, len(batch), SLICE_ROWS):
+            yield batch.slice(at, SLICE_ROWS)
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:

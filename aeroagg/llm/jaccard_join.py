@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aeroagg.llm.common import components, may_match, stored
+from aeroagg.llm.common import components, in_slices, may_match, stored
 from aeroagg.llm.shingles import MIX, WordHashes, scramble, shingle_set
 from aeroagg.session import read_table
 
@@ -49,7 +49,7 @@ def _count(width: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, counts, sizes = WordHashes(), np.zeros(COUNTERS, np.int64), np.zeros(LARGEST_LIGHT + 1, np.int64)
-        for batch in batches:
+        for batch in in_slices(batches):
             for text in batch.column(0).to_pylist():
                 found = shingle_set(text, width, known)
                 counts += np.bincount(_slots(found), minlength=COUNTERS) if len(found) > 5000 else 0
@@ -86,7 +86,7 @@ def _entries(width: int, percent: int, counts: np.ndarray, light: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordHashes()
-        for batch in batches:
+        for batch in in_slices(batches):
             rows = []
             for doc, text in zip(batch.column(0), batch.column(1).to_pylist()):
                 found = shingle_set(text, width, known)
@@ -126,7 +126,7 @@ def _describe(width: int, describe, kind: pa.DataType):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordHashes()
-        for batch in batches:
+        for batch in in_slices(batches):
             found = [shingle_set(text, width, known) for text in batch.column(0).to_pylist()]
             kinds = [int(scramble(s + np.uint64(len(s))).sum(dtype=np.uint64).astype(np.int64)) for s in found]
             yield pa.RecordBatch.from_arrays(

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aeroagg.llm.common import stored
+from aeroagg.llm.common import in_slices, stored
 from aeroagg.llm.shingles import MIX, WordHashes, scramble
 from aeroagg.session import read_table
 
@@ -76,15 +76,16 @@ def measure(text: str | None, known: WordHashes) -> tuple[list[int], list[float]
     lines = [line for line in (text or "").split("\n") if line.strip(SPACE)]
     again = len(lines) - len(set(lines))
     repeats = repeated_words(hashes)
-    head = hashes[:n - n % VOCABULARY_WORDS].reshape(-1, VOCABULARY_WORDS) if n >= VOCABULARY_WORDS else hashes[None, :]
-    ordered = np.sort(head, axis=1)
-    distinct = (np.diff(ordered, axis=1) != 0).sum() + len(ordered)
+    # Distinct words are counted in stretches of one length, the last of which may be shorter.
+    whole = n - n % VOCABULARY_WORDS
+    ordered = np.sort(hashes[:whole].reshape(-1, VOCABULARY_WORDS), axis=1)
+    distinct = (np.diff(ordered, axis=1) != 0).sum() + len(ordered) + len(np.unique(hashes[whole:]))
     capitals = int(seen[65:91].sum())
     letters = capitals + int(seen[97:123].sum()) + int(seen[192:].sum())
     marks = int(seen[list(b".!?")].sum())
     return [n, chars, symbols, again, repeats], [
         chars / max(n, 1), symbols / max(chars, 1), marked / max(n, 1), letters / max(chars, 1), again / max(len(lines), 1), repeats / max(n, 1),
-        distinct / max(head.size, 1), capitals / max(letters, 1), marks / max(n, 1)]
+        distinct / max(n, 1), capitals / max(letters, 1), marks / max(n, 1)]
 
 
 def votes(properties: list[float]) -> int:
@@ -98,7 +99,7 @@ def votes(properties: list[float]) -> int:
 
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     known = WordHashes()
-    for batch in batches:
+    for batch in in_slices(batches):
         rows = []
         for text in batch.column(1).to_pylist():
             counts, properties = measure(text, known)
@@ -108,11 +109,12 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [batch.column(0), *[pa.array(table[:, i]) for i in range(table.shape[1])]], ["id", *COUNTS, "pattern"])
 
 
-def good_probability(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200) -> np.ndarray:
+def good_probability(patterns: np.ndarray, counts: np.ndarray, rounds: int = 10_000) -> np.ndarray:
     """Probability that a document with each vote pattern is good, by expectation-maximisation.
 
     ``patterns`` holds one row of votes per pattern.  Each rule has its own vote rates on
     good and on bad documents; the start assumes that rules are right more often than not.
+    Fails when the probabilities still change after ``rounds`` rounds.
     """
     rules = patterns.shape[1]
     shares = np.tile(np.array([[[0.2, 0.75, 0.05], [0.3, 0.35, 0.35]]]), (rules, 1, 1))
@@ -121,8 +123,8 @@ def good_probability(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200
     for _ in range(rounds):
         chance = np.log(prior) + sum(np.log(shares[r][:, patterns[:, r]]).T for r in range(rules))
         before, good = good, 1 / (1 + np.exp(np.clip(chance[:, 1] - chance[:, 0], -500, 500)))
-        if np.abs(good - before).max(initial=0) < 1e-9:
-            break
+        if np.abs(good - before).max(initial=0) < 1e-7:
+            return good
         weight = np.stack([good * counts, (1 - good) * counts])
         prior = (weight.sum(axis=1) + 1) / (counts.sum() + 2)
         for r in range(rules):
@@ -132,7 +134,7 @@ def good_probability(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200
             drop = np.clip(shares[r][:, 2], *np.transpose(DROP_RATES))
             shares[r][:, :2] *= ((1 - drop) / shares[r][:, :2].sum(axis=1))[:, None]
             shares[r][:, 2] = drop
-    return good
+    raise RuntimeError(f"the reliability of the rules did not settle within {rounds} rounds")
 
 
 def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = 0.2) -> DataFrame:

@@ -11,8 +11,10 @@ of a large collection is not affordable, so suffixes travel together:
 3. The distinct other stretches are range partitioned by their token, with splitters
    sampled from the tokens.  Every bucket sorts its suffixes by multikey quicksort, first
    by their first half, and only ties by their second half, and compares neighbours.
-4. A token may lead so many stretches that they fill several buckets.  Where such a token
-   is the first or last of a bucket, its suffixes are also compared across buckets.
+4. A token may lead very many distinct stretches, as in a large group of edited copies.  Its
+   suffixes are then dealt to several groups by their distance from the token, which equal
+   suffixes have in common.  So equal suffixes always meet, and none is left to compare
+   across buckets.
 """
 
 from __future__ import annotations
@@ -22,10 +24,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aeroagg.llm.common import may_match, stored
+from aeroagg.llm.common import in_slices, may_match, stored
 from aeroagg.llm.shingles import MIX, SPREAD, scramble
 from aeroagg.session import read_table
 
@@ -35,8 +38,8 @@ LEAD = 128
 CHUNK = 1 << 19
 # Stretches a bucket aims at.
 BUCKET_ROWS = 20_000
-# A token that leads more distinct stretches than this may be spread over several buckets.
-SPREAD_ROWS = 2_000
+# Distinct stretches compared at once; the suffixes of a token that leads more are dealt to several groups.
+GROUP_ROWS = 4_000
 
 
 def fingerprints(data: np.ndarray, span: int) -> np.ndarray:
@@ -71,7 +74,8 @@ def _lowest(values: np.ndarray, window: int) -> np.ndarray:
 
 
 def stretches(data: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
-    """``token, content, start, suffixes``: runs of suffixes of ``data`` led by one token, and their fingerprint."""
+    """``token, content, start, suffixes, lead``: runs of suffixes of ``data`` led by one token, their fingerprint, and
+    how far after the first suffix the token begins."""
     found = []
     for begin in range(0, max(0, len(data) - width + 1), CHUNK):
         part = data[begin:begin + CHUNK + width - 1]
@@ -82,9 +86,9 @@ def stretches(data: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
         count = np.diff(np.concatenate([start, [len(low)]]))
         first, last = joined(prints, start, width, LEAD), joined(prints, start + count - 1, width, LEAD)
         content = scramble(scramble(first * MIX + last) * MIX + count.astype(np.uint64))
-        found.append((prints[low[start].astype(np.int64)], content, start + begin, count))
+        found.append((prints[low[start].astype(np.int64)], content, start + begin, count, low[start].astype(np.int64) - start))
     if not found:
-        return tuple(np.zeros(0, t) for t in (np.uint64, np.uint64, np.int64, np.int64))
+        return tuple(np.zeros(0, t) for t in (np.uint64, np.uint64, np.int64, np.int64, np.int64))
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
@@ -96,37 +100,40 @@ def _find(width: int):
     """Task function: the stretches of every text; texts of different scopes share no token."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             found = [stretches(_bytes(text), width) for text in batch.column(1).to_pylist()]
             if not found:
                 continue
             row = np.repeat(batch.column(0).to_numpy(), [len(f[0]) for f in found])
-            token, content, start, count = (np.concatenate(x) for x in zip(*found))
+            token, content, start, count, lead = (np.concatenate(x) for x in zip(*found))
             scope = np.repeat(batch.column(2).to_numpy(), [len(f[0]) for f in found]).view(np.uint64)
             token = scramble(token + scope * MIX)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(token.view(np.int64)), pa.array(content.view(np.int64)), pa.array(row),
-                 pa.array(start.astype(np.int32)), pa.array(count.astype(np.int32))],
-                ["token", "content", "row", "start", "suffixes"])
+                 *[pa.array(x.astype(np.int32)) for x in (start, count, lead)]],
+                ["token", "content", "row", "start", "suffixes", "lead"])
 
     return run
 
 
+PIECE = "token long, slice int, part long, row long, content long, begin int, skip int, text binary"
+
+
 def _cut(width: int):
-    """Task function: the text of each wanted stretch."""
+    """Task function: the text of each wanted piece of a stretch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            token, content, spread, text = [], [], [], []
+        for batch in in_slices(batches):
+            rows = []
             for data, wanted in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 for w in wanted:
-                    token.append(w["token"])
-                    content.append(w["content"])
-                    spread.append(w["spread"])
-                    text.append(data[w["start"]:w["start"] + w["suffixes"] + width - 1])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(token, pa.int64()), pa.array(content, pa.int64()), pa.array(spread, pa.int64()),
-                 pa.array(text, pa.binary())], ["token", "content", "spread", "text"])
+                    text = data[w["begin"]:w["begin"] + w["suffixes"] + width - 1]
+                    # A group of single suffixes is dealt out further by the suffix itself.
+                    part = xxhash.xxh3_64_intdigest(text) >> 1 if w["single"] else 0
+                    rows.append((w["token"], w["slice"], part, w["row"], w["content"], w["begin"], w["skip"], text))
+            kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()]
+            names = ["token", "slice", "part", "row", "content", "begin", "skip", "text"]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [()] * 8, kinds)], names)
 
     return run
 
@@ -147,89 +154,97 @@ def multikey_order(keys: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _compare(width: int):
-    """Task function: sort the suffixes of a bucket and report the repeated ones.
+    """Task function: sort the suffixes of each group of pieces and report the repeated ones.
 
-    Rows are ``token, content, first, last`` for suffixes repeated in the bucket, and one row
-    with ``half`` and ``rest`` per distinct suffix that another bucket may hold as well.
+    Rows are ``token, content, first, last, later`` for runs of suffixes that are repeated in the
+    group; ``later`` is false where none of the equal suffixes comes earlier, by row and place.
     """
 
-    def compare(token: int, rows: list[tuple[int, bytes]], open_: bool):
-        prints = [fingerprints(_bytes(text), LEAD) for _, text in rows]
-        counts = [len(text) - width + 1 for _, text in rows]
+    def compare(rows: list[tuple]) -> pa.RecordBatch:
+        token, row, content, begin, skip, text = zip(*rows)
+        prints = [fingerprints(_bytes(t), LEAD) for t in text]
+        counts = [len(t) - width + 1 for t in text]
         starts = [np.arange(n) for n in counts]
         half = np.concatenate([joined(p, s, width // 2, LEAD) for p, s in zip(prints, starts)])
         rest = np.concatenate([joined(p, s + width // 2, width - width // 2, LEAD) for p, s in zip(prints, starts)])
         owner, place = np.repeat(np.arange(len(rows)), counts), np.concatenate(starts)
         order, group = multikey_order([half, rest])
-        times = np.bincount(group, minlength=1)[group]
-        hit = np.sort(order[times > 1])
-        edge = np.flatnonzero(np.concatenate([[True], (np.diff(hit) != 1) | (np.diff(owner[hit]) != 0)]))[:len(hit)]
-        for a, b in zip(edge, [*edge[1:], len(hit)]):
-            yield token, rows[owner[hit[a]]][0], int(place[hit[a]]), int(place[hit[b - 1]]), None, None
-        if open_:
-            heads = order[np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]]))]
-            for i in heads:
-                yield (token, rows[owner[i]][0], int(place[i]), int(place[i]),
-                       int(half[i].view(np.int64)), int(rest[i].view(np.int64)))
+        many = np.bincount(group, minlength=1)[group] > 1
+        order, group = order[many], group[many]
+        order = order[np.lexsort((place[order] + np.array(begin)[owner[order]], np.array(row)[owner[order]], group))]
+        later = np.zeros(len(owner), bool)
+        later[order[1:]] = np.diff(group) == 0
+        hit = np.sort(order)
+        new = (np.diff(hit) != 1) | (np.diff(owner[hit]) != 0) | (np.diff(later[hit]) != 0)
+        edge = np.flatnonzero(np.concatenate([[True], new]))[:len(hit)]
+        first, last = hit[edge], hit[np.concatenate([edge[1:], [len(hit)]])[:len(edge)] - 1]
+        of = owner[first]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.array(token)[of]), pa.array(np.array(content)[of]), pa.array(place[first] + np.array(skip)[of]),
+             pa.array(place[last] + np.array(skip)[of]), pa.array(later[first])], ["token", "content", "first", "last", "later"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, first, token, wide = [], True, None, False
-
-        def batch_of(rows):
-            columns = list(zip(*rows)) or [()] * 6
-            return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns],
-                                              ["token", "content", "first", "last", "half", "rest"])
-
-        for batch in batches:
-            for t, content, spread, text in zip(*(c.to_pylist() for c in batch.columns)):
-                if t != token and held:
-                    yield batch_of(compare(token, held, first and wide))
-                    held, first = [], False
-                token, wide = t, spread is not None
-                held.append((content, text))
+        held, now = [], None
+        for batch in in_slices(batches):
+            for token, slice_, part, *piece in zip(*(c.to_pylist() for c in batch.columns)):
+                if held and (token, slice_, part) != now:
+                    yield compare(held)
+                    held = []
+                now = token, slice_, part
+                held.append((token, *piece))
         if held:
-            yield batch_of(compare(token, held, wide))
+            yield compare(held)
 
     return run
 
 
-def repeated_spans(texts: DataFrame, width: int) -> DataFrame:
+def repeated_spans(texts: DataFrame, width: int, keep_first: bool = False) -> DataFrame:
     """``row, first, last``: byte positions at which a passage of ``width`` bytes starts that occurs elsewhere too.
 
     ``texts`` has ``row`` (a long), ``data`` (binary) and, where only texts of one group are to be
-    compared with each other, ``scope`` (a long).
+    compared with each other, ``scope`` (a long).  With ``keep_first`` the occurrence in the
+    smallest row, there the first, is left out.
     """
     if width < 2 * LEAD:
         raise ValueError(f"passages must have at least {2 * LEAD} bytes")
     scope = F.col("scope") if "scope" in texts.columns else F.lit(0).cast("long")
     every = stored(texts.select("row", "data", scope).mapInArrow(
-        _find(width), "token long, content long, row long, start int, suffixes int"), "stretches")
+        _find(width), "token long, content long, row long, start int, suffixes int, lead int"), "stretches")
     common = every.groupBy("token").count().where("count > 1").select("token")
     common = stored(common, "common-tokens")
     some = stored(may_match(every, "token", common, "token").join(common, "token", "left_semi"), "common-stretches")
     distinct = some.groupBy("token", "content").agg(
-        F.count(F.lit(1)).alias("times"), F.min(F.struct("row", "start", "suffixes")).alias("at"))
+        F.count(F.lit(1)).alias("times"), F.min(F.struct("row", "start", "suffixes", "lead")).alias("at"))
     distinct = stored(distinct, "distinct-stretches")
-    wide = distinct.groupBy("token").count().where(F.col("count") > SPREAD_ROWS).select("token", F.lit(True).alias("wide"))
-    placed = distinct.join(wide, "token", "left").withColumn("spread", F.when(F.col("wide"), F.col("content")))
+
+    # A suffix lies up to ``reach - 1`` bytes before its token; ``step`` of these distances make one group.
+    reach = width - LEAD + 1
+    wide = distinct.groupBy("token").count().where(F.col("count") > GROUP_ROWS).select(
+        "token", F.greatest(F.floor(F.lit(reach * GROUP_ROWS) / F.col("count")), F.lit(1)).cast("int").alias("step"))
+    sliced = distinct.join(wide, "token", "left").select("token", "content", "at.*", F.coalesce("step", F.lit(reach)).alias("step"))
+    sliced = sliced.withColumn("slice", F.explode(F.sequence(
+        F.floor((F.col("lead") - F.col("suffixes") + 1) / F.col("step")).cast("int"), F.floor(F.col("lead") / F.col("step")).cast("int"))))
+    skip = F.greatest(F.lit(0), F.col("lead") - (F.col("slice") + 1) * F.col("step") + 1)
+    end = F.least(F.col("suffixes"), F.col("lead") - F.col("slice") * F.col("step") + 1)
+    piece = F.struct("token", "content", "slice", "row", skip.alias("skip"), (F.col("start") + skip).alias("begin"),
+                     (end - skip).alias("suffixes"), (F.col("step") == 1).alias("single"))
     # A text equal to another is cut only once, and only texts that hold a wanted stretch are shuffled.
-    wanted = placed.groupBy(F.col("at.row").alias("row")).agg(F.collect_list(
-        F.struct("token", "content", "spread", F.col("at.start").alias("start"), F.col("at.suffixes").alias("suffixes"))).alias("wanted"))
+    wanted = sliced.groupBy("row").agg(F.collect_list(piece).alias("wanted"))
     cut = may_match(texts, "row", distinct.select(F.col("at.row").alias("row")), "row").join(
         wanted.hint("shuffle_hash"), "row").select("data", "wanted")
-    pieces = stored(cut.mapInArrow(_cut(width), "token long, content long, spread long, text binary"), "pieces")
+    pieces = stored(cut.mapInArrow(_cut(width), PIECE), "pieces")
     buckets = max(1, -(-pieces.count() // BUCKET_ROWS), texts.sparkSession.sparkContext.defaultParallelism)
-    sorted_ = pieces.repartitionByRange(buckets, "token", "spread").sortWithinPartitions("token", "content")
-    found = stored(sorted_.mapInArrow(
-        _compare(width), "token long, content long, first long, last long, half long, rest long"), "compared")
-    across = found.where("half is not null").groupBy("token", "half", "rest").agg(
-        F.count(F.lit(1)).alias("buckets"), F.collect_list(F.struct("token", "content", "first", "last")).alias("in"))
-    across = across.where("buckets > 1").select(F.explode("in").alias("x")).select("x.*")
-    whole = distinct.where("times > 1").select(
-        "token", "content", F.lit(0).cast("long").alias("first"), (F.col("at.suffixes") - 1).cast("long").alias("last"))
-    hits = found.where("half is null").select("token", "content", "first", "last").union(across).union(whole)
-    return some.join(hits, ["token", "content"]).select(
-        "row", (F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("last")).alias("last"))
+    together = ["token", "slice", "part"]
+    found = stored(pieces.repartitionByRange(buckets, *together).sortWithinPartitions(*together).mapInArrow(
+        _compare(width), "token long, content long, first long, last long, later boolean"), "compared")
+
+    copies = distinct.where("times > 1").select(
+        "token", "content", F.lit(0).cast("long").alias("first"), (F.col("at.suffixes") - 1).cast("long").alias("last"), "at")
+    hits = (found.where("later") if keep_first else found).select("token", "content", "first", "last", F.lit(None).cast(copies.schema["at"].dataType).alias("at"))
+    hits = some.join(hits.union(copies), ["token", "content"])
+    if keep_first:
+        hits = hits.where("at is null or at.row <> row or at.start <> start")
+    return hits.select("row", (F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("last")).alias("last"))
 
 
 def merge_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -252,17 +267,18 @@ def without(data: bytes, spans: list[tuple[int, int]]) -> bytes:
     return b"".join([*kept, data[at:]])
 
 
-def remove_repeats(docs: DataFrame, width: int = 400, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, width: int = 400, id_col: str = "doc_id", text_col: str = "text",
+                   keep_first: bool = False) -> DataFrame:
     """One row per document: ``row, id_col, data, spans`` with ``data`` the text's bytes and ``spans`` what is repeated.
 
     ``spans`` are the merged (begin, end) byte ranges covered by passages of ``width`` bytes that
-    start anywhere else too, in the same document or another.  Both copies of a passage are
-    listed.  A null text counts as empty, and matches never run from one document into the next.
+    start anywhere else too, in the same document or another.  All copies of a passage are
+    listed, or with ``keep_first`` all but one.  A null text counts as empty, and matches never run from one document into the next.
     Rows that are equal in id and text repeat each other.
     """
     data = F.coalesce(F.col(text_col).cast("binary"), F.lit(b""))
     texts = docs.select(F.xxhash64(F.col(id_col), data).alias("row"), F.col(id_col), data.alias("data"))
-    starts = stored(repeated_spans(texts, width), "repeats")
+    starts = stored(repeated_spans(texts, width, keep_first), "repeats")
     spans = starts.groupBy("row").agg(F.collect_set(F.struct(
         F.col("first").alias("begin"), (F.col("last") + width).alias("end"))).alias("spans"))
     touched = may_match(texts, "row", starts, "row").join(spans.hint("shuffle_hash"), "row", "left")
@@ -271,7 +287,7 @@ def remove_repeats(docs: DataFrame, width: int = 400, id_col: str = "doc_id", te
 
 
 def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_slices(batches):
         rows = []
         for data, spans in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
             merged = merge_spans([(s["begin"], s["end"]) for s in spans or []])

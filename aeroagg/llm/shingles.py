@@ -19,7 +19,7 @@ SPREAD = np.uint64(0xD6E8FEB86659FD93)
 class WordHashes(dict):
     """64-bit hash of each word, remembered for the words seen lately."""
 
-    limit = 500_000
+    limit = 200_000
 
     def __missing__(self, word: bytes) -> int:
         if len(self) >= self.limit:

@@ -10,11 +10,11 @@ import os
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeroagg.llm.byte_pairs import VOCABULARY, encode_texts, read_ranks
-from aeroagg.llm.common import distinct_rows, drop_rows, row_hash
+from aeroagg.llm.common import distinct_rows, drop_rows, in_slices, row_hash
 from aeroagg.llm.jaccard_join import similar_documents
 from aeroagg.llm.mixing import mix_sources
 from aeroagg.llm.quality import judge
@@ -57,22 +57,31 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def _cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_slices(batches):
         texts = [without(data, merge_spans([(s["begin"], s["end"]) for s in spans])).decode("utf-8", "ignore")
                  for data, spans in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())]
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], ["rest", "text"])
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut passages of about fifty words or more that occur more than once; drop texts of which nothing is left."""
+    """Cut passages of about fifty words or more that occur more than once, all but one copy; drop texts of which nothing is left."""
     packed = _packed(docs)
-    found = remove_repeats(packed.select("text", "rest"), PASSAGE_BYTES, id_col="rest")
+    found = remove_repeats(packed.select("text", "rest"), PASSAGE_BYTES, id_col="rest", keep_first=True)
     whole = found.where("spans is null").select("rest", F.col("data").cast("string").alias("text"))
     kind = packed.schema["rest"].dataType.simpleString()
     cut = found.where("spans is not null").select("rest", "data", "spans").mapInArrow(_cut_spans, f"rest {kind}, text string")
     return _unpacked(whole.union(cut.where(F.trim("text") != "")), docs)
 
 
+def first_words(text: Column, count: Column) -> Column:
+    """``text`` up to the end of its word number ``count``, with its line breaks; it must have more words."""
+    space = r"[\x20\x09-\x0D]+"
+    # A split that stops after these words leaves the rest whole; white space at the start makes an empty first part.
+    parts = F.split(text, space, count.cast("int") + F.when(text.rlike(r"\A" + space), 2).otherwise(1))
+    head = F.length(text) - F.length(F.element_at(parts, -1))
+    return F.regexp_replace(text.substr(F.lit(1), head), space + r"\z", "")
+
+
 def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents as often as the mix takes them, in the order of the mix; the last of a source may be shortened."""
     packed = _packed(docs)
@@ -82,8 +91,7 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
         F.col("row").alias("key"), "turn", "words", "size")
     keyed = packed.withColumn("key", F.xxhash64(F.lit(17), "doc_id", "text"))
     mixed = distinct_rows(keyed, "key").join(taken, "key")
-    words = F.filter(F.split("text", r"[\x20\x09-\x0D]+"), lambda w: w != "")
-    short = F.array_join(F.slice(words, 1, F.col("words").cast("int")), " ")
+    short = first_words(F.col("text"), F.col("words"))
     mixed = mixed.withColumn("text", F.when(F.col("words") < F.col("size"), short).otherwise(F.col("text")))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return _unpacked(mixed.repartitionByRange(parts, "turn", "key").sortWithinPartitions("turn", "key"), docs)

@@ -81,9 +81,9 @@ def removed(texts, width):
     return [repeated_text.merge_spans(s) for s in spans]
 
 
-@pytest.mark.parametrize("spread", [2000, 1])
-def test_repeated_passages_equal_brute_force(spark, monkeypatch, spread):
-    monkeypatch.setattr(repeated_text, "SPREAD_ROWS", spread)
+@pytest.mark.parametrize("group", [4000, 2, 0])
+def test_repeated_passages_equal_brute_force(spark, monkeypatch, group):
+    monkeypatch.setattr(repeated_text, "GROUP_ROWS", group)
     rng = random.Random(5)
     word = lambda n: "".join(rng.choice("abcdé ") for _ in range(n))
     passage, other = word(700), word(330)
