@@ -8,6 +8,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 import tiktoken
 
 from aeroagg.llm import byte_pairs, licenses, main_text, mixing, quality, shards, stages, token_counts
@@ -127,6 +128,12 @@ def test_mix_meets_its_targets(spark):
     assert len(turns) == sum(-(-t // 16) for t in taken.values())
 
 
+def test_shortened_texts_keep_their_line_breaks(spark):
+    rows = spark.createDataFrame([(" a\n b  c\n\nd e ", 3), ("a\tb c", 1), ("é\n\nf g", 2)], "text string, n long")
+    got = [r[0] for r in rows.select(stages.first_words(F.col("text"), F.col("n"))).collect()]
+    assert got == [" a\n b  c", "a", "é\n\nf"]
+
+
 def test_steps_keep_columns_and_clean_rows(spark):
     rng = random.Random(8)
     word = lambda: "".join(rng.choice("etaoinshrdlu") for _ in range(rng.randint(2, 8)))
@@ -138,6 +145,9 @@ def test_steps_keep_columns_and_clean_rows(spark):
     single = stages.keep_one_of_similar(spark, good, "")
     assert {r["doc_id"] for r in single.collect()} == set(range(20)) | {21}
     cut = {r["doc_id"]: r for r in stages.cut_repeated_passages(spark, single, "").collect()}
-    assert cut[5]["text"] == texts[5] and 1 not in cut and cut[2]["text"] == texts[2][300:]
+    assert cut[5]["text"] == texts[5] and texts[2][300:] in cut[2]["text"]
+    # One copy of each repeated passage stays, in whichever document it is.
+    for passage in (texts[1], texts[2][:300]):
+        assert sum(r["text"].count(passage) for r in cut.values()) == 1
     mixed = stages.mix_by_source(spark, single, "")
     assert mixed.columns == docs.columns and mixed.count() >= 21
