@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -17,7 +18,14 @@ SLICE_ROWS = 256
 
 
 def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows of ``batches`` a few at a time, so that a task's memory doesn't follow the size of a batch."""
+    """The rows of ``batches`` a few at a time, so that a task's memory doesn't follow the size of a batch.
+
+    A worker process serves one task after the other.  What earlier ones have freed is first given
+    back to the system, where the C library offers that; the process would keep it otherwise.
+    """
+    give_back = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if give_back:
+        give_back(0)
     for batch in batches:
         for at in range(0, len(batch), SLICE_ROWS):
             yield batch.slice(at, SLICE_ROWS)
