@@ -34,8 +34,8 @@ LAYOUT_HEADER = ",".join(LAYOUT)
 
 # Zero-based positions used by the jobs.
 POS_YEAR, POS_MONTH, POS_DAY, POS_WEEKDAY = 0, 1, 2, 3
-POS_CRS_DEP_TIME = 5
-POS_CARRIER, POS_TAIL = 8, 10
+POS_CRS_DEP_TIME, POS_CRS_ARR_TIME = 5, 7
+POS_CARRIER, POS_FLIGHT_NUM, POS_TAIL = 8, 9, 10
 POS_ARR_DELAY, POS_DEP_DELAY, POS_ORIGIN, POS_DEST, POS_DISTANCE = 14, 15, 16, 17, 18
 POS_CANCELLED, POS_CANCEL_CODE, POS_DIVERTED = 21, 22, 23
 POS_CAUSES = (24, 25, 26, 27, 28)
