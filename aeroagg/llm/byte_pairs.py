@@ -21,6 +21,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aeroagg.llm.common import in_slices
 from aeroagg.session import read_table
 
 # Split pattern of the byte-level vocabularies.
@@ -29,7 +30,9 @@ VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 # Encoded words a worker remembers; beyond it the memory is emptied and filled again.
 REMEMBERED_WORDS = 300_000
 # Words whose merges are replayed together, which bounds the memory for their places.
-WORDS_AT_ONCE = 150_000
+WORDS_AT_ONCE = 40_000
+# Texts whose new words are encoded together.
+TEXTS_AT_ONCE = 2000
 # Words of at least this many bytes can hold one pair very often and are merged place by place.
 LONG_WORD = 64
 
@@ -213,11 +216,9 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, words = shared.value, regex.compile(pattern)
-        for batch in batches:
-            ids = encoder.encode((text.as_py() for text in batch.column(batch.num_columns - 1)), words)
-            for at in range(0, batch.num_rows, 2000):
-                part = batch.slice(at, 2000)
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], _list_array(islice(ids, part.num_rows))], [*others, ids_col])
+        for part in in_slices(batches, TEXTS_AT_ONCE):
+            ids = encoder.encode((text.as_py() for text in part.column(part.num_columns - 1)), words)
+            yield pa.RecordBatch.from_arrays([*part.columns[:-1], _list_array(ids)], [*others, ids_col])
 
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*[f"`{c}`" for c in others]).schema]
     return docs.select(*[f"`{c}`" for c in others], F.col(text_col).cast("string")).mapInArrow(

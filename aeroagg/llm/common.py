@@ -17,7 +17,7 @@ FILTER_BUCKETS = 1 << 20
 SLICE_ROWS = 256
 
 
-def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def in_slices(batches: Iterator[pa.RecordBatch], rows: int = SLICE_ROWS) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches`` a few at a time, so that a task's memory doesn't follow the size of a batch.
 
     A worker process serves one task after the other.  What earlier ones have freed is first given
@@ -27,8 +27,8 @@ def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if give_back:
         give_back(0)
     for batch in batches:
-        for at in range(0, len(batch), SLICE_ROWS):
-            yield batch.slice(at, SLICE_ROWS)
+        for at in range(0, len(batch), rows):
+            yield batch.slice(at, rows)
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
