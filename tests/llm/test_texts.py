@@ -81,6 +81,16 @@ def test_open_text_repeated_on_a_host_is_boilerplate(spark):
     assert all(legal[:200] not in got[i] and f"number {i} is told" in got[i] for i in range(3))
 
 
+def test_names_that_content_has_too_are_settled_by_repetition(spark):
+    page = lambda i: (f"<nav>Menu</nav><article><div class='header'><h1>Title {i}</h1></div><p>Story {i}.</p><div class='share'>Share this</div>"
+                      f"<section class='related-work'><p>Others found {i} before.</p></section><div class='ad'>Buy {i}</div></article>")
+    rows = [(i, f"http://one.example/{i}", page(i)) for i in range(3)] + [(9, "http://two.example/", page(9))]
+    got = {r[0]: r[2] for r in main_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    # Only pages of one host tell that the sharing line is boilerplate.
+    assert got == {i: f"Title {i}\n\nStory {i}.\n\nOthers found {i} before." for i in range(3)} | {
+        9: "Title 9\n\nStory 9.\n\nShare this\n\nOthers found 9 before."}
+
+
 def test_licence_phrases_and_notices(spark):
     texts = ["ALL rights-reserved. CC BY CC by", "Licensed under the Apache Licence, I mean License, Version 2.0", None, "...", "all rights",
              "Released under the MIT License."]
