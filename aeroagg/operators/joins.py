@@ -11,7 +11,8 @@ level), so the check never scans the large side, and it stops reading after
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
@@ -85,6 +86,17 @@ def join_lookup(
     return large.join(kept, on, how)
 
 
+@contextmanager
+def lookups_until_written() -> Iterator[None]:
+    """Free the lookups kept by joins made inside the block when it ends; write their results within it."""
+    before = len(_kept)
+    try:
+        yield
+    finally:
+        while len(_kept) > before:
+            _kept.pop().unpersist()
+
+
 def release_lookups() -> None:
     """Free the lookups kept by earlier joins; call it once the results of those joins are written."""
     while _kept:

@@ -1,6 +1,6 @@
 """Approximate answers for very large inputs: sketches, bounded-error rankings and samples.
 
-Distinct counts use HyperLogLog sketches (Apache DataSketches, which keep
+The busiest routes come from frequent-items sketches.  Distinct counts use HyperLogLog sketches (Apache DataSketches, which keep
 exact coupon lists while a group is small) and quantiles use Greenwald-Khanna
 summaries.  Both are mergeable aggregate states of fixed size: each task builds
 one sketch per group, the shuffle moves sketches rather than values, and the
@@ -29,6 +29,10 @@ DISTINCT_LG_K = 14
 # Rank accuracy of the quantile summaries: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 1000
 
+# Frequent keys are dealt by hash to this many sketches, each tracking up to so many keys.
+FREQUENT_PARTS = 32
+FREQUENT_TRACKED = 12_288
+
 
 def approx_top_delayed_routes(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """About the k most delayed routes, with value error 0 and membership error 0.
@@ -69,6 +73,35 @@ def approx_route_delay_quantiles(spark: SparkSession, data_dir: str,
     )
 
 
+def frequent_keys(rows: DataFrame, key: str, k: int, parts: int = FREQUENT_PARTS, tracked: int = FREQUENT_TRACKED) -> DataFrame:
+    """The k most frequent values of ``key`` from sketches of bounded size: ``key, n, max_error, rnk``.
+
+    Each value belongs to one of ``parts`` sketches by its hash, so a task sends at most
+    ``parts`` sketches and no single task merges them all.  ``n`` is never below the true count
+    and at most ``max_error`` above it, which is 3.5 / ``tracked`` of the rows that met in the
+    value's sketch, rounded down.  Counts are exact while no sketch has met more than ``tracked`` values.
+    A value that is left out occurs no more often than the last row's ``n`` (if k are listed) or
+    twice the largest possible error, whichever is more.  Null keys don't count.
+    """
+    by_part = rows.where(F.col(key).isNotNull()).groupBy(F.pmod(F.xxhash64(key), F.lit(parts)).alias("part")).agg(
+        F.call_function("approx_top_k", F.col(key), F.lit(k), F.lit(max(tracked, k))).alias("items"),
+        F.count(F.lit(1)).alias("met"))
+    found = by_part.select(F.explode("items").alias("item"), F.floor(F.col("met") * F.lit(3.5 / max(tracked, k))).alias("max_error"))
+    return top_k(found.select(F.col("item.item").alias(key), F.col("item.count").alias("n"), "max_error"),
+                 [F.col("n").desc(), F.col(key).asc()], k)
+
+
+def approx_busiest_routes(spark: SparkSession, data_dir: str, k: int = 100, tracked: int = FREQUENT_TRACKED) -> DataFrame:
+    """The k routes with the most data lines, in memory that doesn't grow with the number of routes.
+
+    ``route, flight_count, max_error, rnk``: a count is never too low and at most ``max_error`` too high.
+    """
+    f = F.col("f")
+    lines = archive_fields(spark, data_dir, min_fields=None).select(
+        F.concat(T.field(f, T.POS_ORIGIN), F.lit("-"), T.field(f, T.POS_DEST)).alias("route"))
+    return frequent_keys(lines, "route", k, tracked=tracked).withColumnRenamed("n", "flight_count")
+
+
 def approx_distinct(col: str, lg_k: int = DISTINCT_LG_K):
     """Aggregate: estimated distinct non-null values of ``col`` from a mergeable HLL sketch."""
     return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k))

@@ -18,7 +18,7 @@ from aeroagg.functions import tokens as T
 from aeroagg.operators.aggregates import merge_route_totals as merge_totals
 from aeroagg.operators.aggregates import route_delay_totals as totals_of
 from aeroagg.operators.aggregates import with_average
-from aeroagg.operators.joins import join_lookup
+from aeroagg.operators.joins import join_lookup, lookups_until_written
 from aeroagg.plans.common import DATA_LINES_SQL, output_root, state_root
 from aeroagg.plans.deliveries import DELIVERY, first_deliveries
 from aeroagg.plans.routes import observations, top_delayed_routes_of
@@ -153,8 +153,8 @@ def append_incoming_to_archive(spark: SparkSession, data_dir: str, archive_dir:
     bad, good = split_by_status(incoming_lines(spark, data_dir))
     write_table(bad, f"{root}/quarantine")
     present = read_archive(spark, data_dir, root).select(*DELIVERY).distinct()
-    new = join_lookup(good, present, list(DELIVERY), "left_anti")
-    write_table(new, f"{root}/appended")
+    with lookups_until_written():
+        write_table(join_lookup(good, present, list(DELIVERY), "left_anti"), f"{root}/appended")
     return read_archive(spark, data_dir, root).select("file_name", "line_no", "value", "landed_at")
 
 
@@ -177,7 +177,15 @@ def upsert_route_totals(spark: SparkSession, data_dir: str, totals_dir: str | No
     run has no applied run of the same id.
     """
     root = state_root(spark, data_dir, totals_dir, "route_totals")
-    drop = first_deliveries(incoming_lines(spark, data_dir))
+    with lookups_until_written():
+        _apply_drop(spark, first_deliveries(incoming_lines(spark, data_dir)), root)
+    stored = stored_batch_totals(spark, data_dir).select("batch_id", "route", "delay_sum", "flight_count")
+    batches = [stored, *([] if (new := _applied(spark, root)) is None else [new.where("route IS NOT NULL").select(*stored.columns)])]
+    return with_average(merge_totals(*batches)).select("route", "delay_sum", "flight_count", "avg_delay")
+
+
+def _apply_drop(spark: SparkSession, drop: DataFrame, root: str) -> None:
+    """Write the totals of the files of ``drop`` that no earlier run has applied, and their bad lines."""
     applied = _applied(spark, root)
     if applied is not None:
         drop = join_lookup(drop, applied.where("file_name IS NOT NULL").select("file_name").distinct(), "file_name", "left_anti")
@@ -192,9 +200,6 @@ def upsert_route_totals(spark: SparkSession, data_dir: str, totals_dir: str | No
             F.lit(0).cast("bigint").alias("flight_count"), "file_name")
         write_table(bad, f"{root}/quarantine/run={run}", run=False)
         write_table(totals.union(files), f"{root}/applied/run={run}", run=False)
-    stored = stored_batch_totals(spark, data_dir).select("batch_id", "route", "delay_sum", "flight_count")
-    batches = [stored, *([] if (new := _applied(spark, root)) is None else [new.where("route IS NOT NULL").select(*stored.columns)])]
-    return with_average(merge_totals(*batches)).select("route", "delay_sum", "flight_count", "avg_delay")
 
 
 def _applied(spark: SparkSession, root: str) -> DataFrame | None:

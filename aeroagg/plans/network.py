@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeroagg.functions import tokens as T
-from aeroagg.operators.joins import join_lookup
+from aeroagg.operators.joins import join_lookup, lookups_until_written
 from aeroagg.plans.common import DATA_LINES_SQL, archive_fields
 from aeroagg.session import ensure_checkpoint_dir
 
@@ -57,11 +57,11 @@ def reachability_hops(edges: DataFrame, source: str) -> DataFrame:
     hops = 0
     while True:
         hops += 1
-        step = join_lookup(links, frontier.select(F.col("code").alias("src")), "src")
-        new = (step.select(F.col("dst").alias("code")).distinct()
-               .join(reached.select("code"), "code", "left_anti")
-               .select("code", F.lit(hops).alias("hops")))
-        new = _cut(new)
+        with lookups_until_written():
+            step = join_lookup(links, frontier.select(F.col("code").alias("src")), "src")
+            new = _cut(step.select(F.col("dst").alias("code")).distinct()
+                       .join(reached.select("code"), "code", "left_anti")
+                       .select("code", F.lit(hops).alias("hops")))
         if new.isEmpty():
             return reached
         reached = _cut(reached.unionByName(new))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from aeroagg.operators.joins import broadcast_size, fits_broadcast, join_lookup
+from aeroagg.operators.joins import broadcast_size, fits_broadcast, join_lookup, lookups_until_written
 
 
 def _plan(df) -> str:
@@ -51,3 +51,12 @@ def test_left_anti_keeps_unmatched_rows_either_way(spark):
     for limit in (10, 1):
         got = join_lookup(large, small, "k", "left_anti", limit=limit)
         assert sorted(r.k if r.k is not None else -1 for r in got.collect()) == [-1, 1]
+
+
+def test_lookups_are_freed_once_their_block_ends(spark):
+    outer, inner = spark.range(5), spark.range(3)
+    join_lookup(spark.range(9), outer, "id").count()
+    with lookups_until_written():
+        assert join_lookup(spark.range(9), inner, "id").count() == 3
+        assert inner.storageLevel.useMemory
+    assert not inner.storageLevel.useMemory and outer.storageLevel.useMemory

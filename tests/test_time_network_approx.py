@@ -5,13 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
-from collections import deque
+from collections import Counter, deque
 
 import numpy as np
 import pytest
 from pyspark.errors import PySparkException
 
-from aeroagg.plans import approx, network, trends, typed
+from aeroagg.plans import approx, network, routes, trends, typed
 from aeroagg.plans.routes import route_delay_totals
 from tests.builders import HEADER, flight, lines_frame, write_tables
 
@@ -176,3 +176,27 @@ def test_full_sample_equals_exact_averages(spark, tmp_path):
     assert full == exact
     part = approx.sampled_route_averages(spark, data, fraction=0.5, seed=1).collect()
     assert 0 < sum(r.sampled_flights for r in part) < sum(1 for _ in _delay_lines())
+
+
+def test_frequent_keys_keep_their_error_bound(spark):
+    rng = random.Random(3)
+    keys = ["hot"] * 9000 + [f"k{int(rng.paretovariate(0.6)) % 5000}" for _ in range(21000)] + [None] * 50
+    rng.shuffle(keys)
+    exact = Counter(k for k in keys if k)
+    rows = spark.createDataFrame([(k,) for k in keys], "key string").repartition(7)
+    for tracked in (96, 12_288):
+        got = approx.frequent_keys(rows, "key", 20, parts=4, tracked=tracked).collect()
+        assert got[0].key == "hot" and [r.rnk for r in got] == list(range(1, len(got) + 1))
+        assert all(0 <= r.n - exact[r.key] <= r.max_error for r in got)
+        left_out = max(n for k, n in exact.items() if k not in {r.key for r in got})
+        largest_error = 3.5 / tracked * len(keys)
+        assert left_out <= max(got[-1].n if len(got) == 20 else 0, 2 * largest_error)
+    assert [(r.key, r.n) for r in got] == sorted(exact.items(), key=lambda e: (-e[1], e[0]))[:20]
+    assert approx.frequent_keys(rows.where("false"), "key", 20).collect() == []
+
+
+def test_approximate_busiest_routes_equal_exact_ones_while_sketches_hold_all(spark, tmp_path):
+    folder = _data(spark, tmp_path, _delay_lines())
+    want = [(r.route, r.flight_count, r.rnk) for r in routes.busiest_routes(spark, folder, k=10).collect()]
+    got = approx.approx_busiest_routes(spark, folder, k=10).collect()
+    assert [(r.route, r.flight_count, r.rnk) for r in got] == want
