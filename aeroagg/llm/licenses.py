@@ -26,23 +26,35 @@ PHRASES = (
     ("general public license", "gpl"),
     ("all rights reserved", "reserved"),
 )
-# Wording of common licence notices, and the label of each; a notice counts when most of it is present.
+# Wording of common licence notices, the label of each, and the name in it that tells it from similar notices.
+# A notice counts when most of it and all of its name (if it has one) are present.
 NOTICES = (
-    ("released under the mit license", "mit"),
-    ("licensed under the mit license", "mit"),
+    ("released under the mit license", "mit", "mit license"),
+    ("licensed under the mit license", "mit", "mit license"),
     ("permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
-     "documentation files", "mit"),
-    ("licensed under the apache license version 2 0", "apache-2.0"),
+     "documentation files", "mit", ""),
+    ("permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted "
+     "provided that the above copyright notice and this permission notice appear in all copies", "isc", ""),
+    ("licensed under the apache license version 2 0", "apache-2.0", "apache license version 2 0"),
     ("redistribution and use in source and binary forms with or without modification are permitted provided that the "
-     "following conditions are met", "bsd"),
-    ("this work is licensed under the gnu general public license", "gpl"),
+     "following conditions are met", "bsd", ""),
+    ("this work is licensed under the gnu general public license", "gpl", "gnu general public license"),
     ("this program is free software you can redistribute it and or modify it under the terms of the gnu general public "
-     "license as published by the free software foundation", "gpl"),
-    ("this source code form is subject to the terms of the mozilla public license", "mpl"),
-    ("licensed under cc by nc", "cc-by-nc"),
-    ("this work is licensed under a creative commons attribution noncommercial", "cc-by-nc"),
-    ("licensed under cc by sa", "cc-by-sa"),
-    ("this work is dedicated to the public domain", "public-domain"),
+     "license as published by the free software foundation", "gpl", "gnu general public license"),
+    ("under the terms of the gnu lesser general public license", "lgpl", "gnu lesser general public license"),
+    ("under the terms of the gnu affero general public license", "agpl", "gnu affero general public license"),
+    ("this source code form is subject to the terms of the mozilla public license", "mpl", "mozilla public license"),
+    ("this program and the accompanying materials are made available under the terms of the eclipse public license", "epl",
+     "eclipse public license"),
+    ("distributed under the boost software license version 1 0", "bsl-1.0", "boost software license"),
+    ("this software is provided as is without any express or implied warranty in no event will the authors be held liable "
+     "for any damages arising from the use of this software", "zlib", ""),
+    ("licensed under cc by nc", "cc-by-nc", "cc by nc"),
+    ("licensed under a creative commons attribution noncommercial", "cc-by-nc", "attribution noncommercial"),
+    ("licensed under cc by sa", "cc-by-sa", "cc by sa"),
+    ("licensed under a creative commons attribution sharealike", "cc-by-sa", "attribution sharealike"),
+    ("this work is dedicated to the public domain", "public-domain", "public domain"),
+    ("this is free and unencumbered software released into the public domain", "public-domain", "public domain"),
 )
 # Share of a notice's word pairs that must be present.
 NOTICE_SHARE = 0.8
@@ -79,12 +91,20 @@ def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def template_pairs(spark: SparkSession, phrases=PHRASES, notices=NOTICES) -> DataFrame:
-    """One row per word pair of every template: ``pair, template, label, phrase, place, size``."""
+    """One row per word pair of every template: ``pair, template, label, phrase, place, size, named, name_size``.
+
+    ``named`` marks the pairs of a notice's name, ``name_size`` counts them.
+    """
     known, rows = WordHashes(), []
-    for no, (wording, label) in enumerate((*phrases, *notices)):
-        pairs = word_pairs(words_of(wording), known)
-        rows += [(int(p), no, label, no < len(phrases), place, len(pairs)) for place, p in enumerate(pairs)]
-    return spark.createDataFrame(rows, "pair long, template int, label string, phrase boolean, place int, size int")
+    for no, (wording, label, name) in enumerate((*((wording, label, "") for wording, label in phrases), *notices)):
+        pairs, named = word_pairs(words_of(wording), known), range(0)
+        if name:
+            start = wording[:wording.index(name)].count(" ")
+            named = range(start, start + name.count(" "))
+        rows += [(int(p), no, label, no < len(phrases), place, len(pairs), place in named, len(named))
+                 for place, p in enumerate(pairs)]
+    return spark.createDataFrame(
+        rows, "pair long, template int, label string, phrase boolean, place int, size int, named boolean, name_size int")
 
 
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", phrases=PHRASES,
@@ -94,7 +114,7 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     ``n_base`` counts the places where a phrase stands word for word; ``first_word`` and
     ``last_word`` are the first and last such place, counting words from 0, or null.
     ``base_labels`` are the labels of those phrases, ``labels`` also those of notices present
-    to at least ``NOTICE_SHARE``, both distinct, sorted and joined by commas.  ``score`` is the
+    to at least ``NOTICE_SHARE`` with their whole name, both distinct, sorted and joined by commas.  ``score`` is the
     largest share of any template found.  Null and wordless texts have no place and score 0.
     Rows are scanned one by one, so repeated rows come back as often as they occur.
     """
@@ -107,6 +127,7 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     diagonals = hits.groupBy("row", "template", (F.col("at") - F.col("place")).alias("diagonal")).agg(
         F.first("id").alias("id"), F.first("n_words").alias("n_words"), F.first("label").alias("label"),
         F.first("phrase").alias("phrase"), F.first("size").alias("size"), F.count("place").alias("votes"),
+        F.first("name_size").alias("name_size"), F.count_if("named").alias("named"),
         F.min("place").alias("low"), F.max("place").alias("high"))
 
     beside = Window.partitionBy("row", "template").orderBy("diagonal")
@@ -117,11 +138,12 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     spans = merged.groupBy("row", "template", "span").agg(
         F.first("id").alias("id"), F.first("n_words").alias("n_words"), F.first("label").alias("label"),
         F.first("phrase").alias("phrase"), F.min("diagonal").alias("start"),
-        F.coalesce(F.sum("votes") / F.first("size"), F.lit(0.0)).alias("votes"))
+        F.coalesce(F.sum("votes") / F.first("size"), F.lit(0.0)).alias("votes"),
+        (F.sum("named") >= F.first("name_size")).alias("named"))
     spans = spans.withColumn("share", F.least(F.lit(1.0), "votes"))
 
     base = F.col("phrase") & (F.col("share") == 1)
-    present = base | (~F.col("phrase") & (F.col("share") >= NOTICE_SHARE))
+    present = base | (~F.col("phrase") & F.col("named") & (F.col("share") >= NOTICE_SHARE))
     names = lambda chosen: F.array_join(F.array_sort(F.collect_set(F.when(chosen, F.col("label")))), ",")
     return spans.groupBy("row").agg(
         F.first("id").alias(id_col), F.first("n_words").alias("n_words"), F.count(F.when(base, 1)).alias("n_base"),

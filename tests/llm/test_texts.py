@@ -101,6 +101,31 @@ def test_licence_phrases_and_notices(spark):
     assert got[5][4:] == ("", "mit", 1.0)
 
 
+@pytest.mark.parametrize("text, labels", [
+    # whole, with a word put in, and with one left out
+    ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files", "mit"),
+    ("Permission is hereby granted, entirely free of charge, to any person obtaining a copy of this software and associated documentation files", "mit"),
+    ("Permission is hereby granted, free of charge, to any person obtaining a copy of software and associated documentation files", "mit"),
+    # cut off half way
+    ("Permission is hereby granted, free of charge, to any person", ""),
+    # notices that differ in the name only
+    ("under the terms of the GNU Lesser General Public License", "gpl,lgpl"),
+    ("under the terms of the GNU General Public License", "gpl"),
+    ("under the terms of the GNU Affero General Public License", "agpl,gpl"),
+    ("This work is licensed under a Creative Commons Attribution 4.0 International License", ""),
+    ("This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License", "cc-by-nc"),
+    ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License", "cc-by-sa"),
+    ("This Source Code Form is subject to the terms of the Company Public License", ""),
+    ("Licensed under the Apache License, Version 1.1", "")])
+def test_edited_cut_and_similar_notices(spark, text, labels):
+    found = licenses.scan_licenses(docs_of(spark, [text, "word " * 9 + text + " more of the same."])).collect()
+    assert [r["labels"] for r in found] == [labels, labels]
+
+
+def test_names_stand_in_their_notices():
+    assert all(f" {name} " in f" {wording} " for wording, _, name in licenses.NOTICES if name)
+
+
 def test_quality_counts_and_verdicts(spark):
     rng = random.Random(4)
     word = lambda: "".join(rng.choice("etaoinshrdlu") for _ in range(rng.randint(2, 8)))
