@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from aeroagg.session import run_dir
 
-# Hash buckets of a prefilter: its broadcast side never has more rows than this, whatever the input.
-FILTER_BUCKETS = 1 << 20
+# Rows of a prefilter: its broadcast side never has more than this, whatever the input.  Each marks 64 hash buckets.
+FILTER_ROWS = 1 << 20
 # Rows that a Python task turns into objects at a time; record batches hold up to 10,000.
 SLICE_ROWS = 256
 
@@ -38,22 +38,27 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _bucket(column: Column) -> Column:
-    return F.pmod(F.xxhash64(column), F.lit(FILTER_BUCKETS))
-
-
 def may_match(df: DataFrame, column: str, keys: DataFrame, key: str, other: bool = False) -> DataFrame:
     """Rows of ``df`` whose ``column`` may occur in ``keys.key``; no row that does occur is lost.
 
-    With ``other``, all the other rows, whose ``column`` certainly does not occur.  Only hash buckets of the keys are broadcast, at most ``FILTER_BUCKETS`` rows, so
-    most rows are dropped before a shuffle join that then compares the keys themselves.
+    With ``other``, all the other rows, whose ``column`` certainly does not occur.  The keys' hash
+    buckets are broadcast as a bitmap of at most ``FILTER_ROWS`` words of 64 bits.  It drops most
+    rows before a shuffle join that then compares the keys themselves.
     """
-    buckets = keys.select(_bucket(F.col(key)).alias("_bucket")).distinct()
-    return df.join(F.broadcast(buckets), _bucket(df[column]) == F.col("_bucket"), "left_anti" if other else "left_semi")
+    def bit(column: Column) -> Column:
+        # The hash picks the word by its low bits and the bit in it by its six highest ones.
+        return F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(F.xxhash64(column), 58).cast("int"))
+
+    def word(column: Column) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(FILTER_ROWS))
+
+    marked = keys.groupBy(word(F.col(key)).alias("_word")).agg(F.bit_or(bit(F.col(key))).alias("_bits"))
+    hit = (word(df[column]) == F.col("_word")) & (F.col("_bits").bitwiseAND(bit(df[column])) != 0)
+    return df.join(F.broadcast(marked), hit, "left_anti" if other else "left_semi")
 
 
 def drop_rows(df: DataFrame, column: str, keys: DataFrame, key: str) -> DataFrame:
-    """``df`` without the rows whose ``column`` occurs in ``keys.key``; rows of other hash buckets are not shuffled."""
+    """``df`` without the rows whose ``column`` occurs in ``keys.key``; most other rows are not shuffled."""
     near = may_match(df, column, keys, key).join(keys.select(F.col(key).alias("_key")), F.col(column) == F.col("_key"), "left_anti")
     return may_match(df, column, keys, key, other=True).union(near)
 

@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from aeroagg.llm import jaccard_join, repeated_text, vector_join
+from aeroagg.llm import common, jaccard_join, repeated_text, vector_join
 from aeroagg.llm.shingles import WordHashes, shingle_set
 
 DOCS = "doc_id long, text string, row string, data string, spans string"
@@ -104,7 +104,9 @@ def test_repeated_rows_repeat_each_other(spark):
     assert repeated_text.remove_repeats(frame(spark, []), 400).count() == 0
 
 
-def test_near_vectors_equal_brute_force(spark, monkeypatch):
+@pytest.mark.parametrize("band", [1, 3000, 1 << 23])
+def test_near_vectors_equal_brute_force(spark, monkeypatch, band):
+    monkeypatch.setattr(vector_join, "BAND_BYTES", band)
     monkeypatch.setattr(vector_join, "BLOCK_ROWS", 16)
     monkeypatch.setattr(vector_join, "TILE_ROWS", 4)
     rng = np.random.default_rng(2)
@@ -123,3 +125,19 @@ def test_near_vectors_equal_brute_force(spark, monkeypatch):
     assert got == {i: (counts[i], roots[i], roots[i] == i) for i in counts}
     assert len(links) > 100
     assert vector_join.linked_vectors(frame_.limit(0)).count() == 0
+
+
+def test_vectors_that_share_an_id_are_told_apart(spark):
+    rows = [(4, [1.0, 0.0], 1), (4, [1.0, 0.0], 1), (4, [0.0, 1.0], 1), (2, [0.0, 2.0], 1), (None, [0.0, 2.0], 1), (9, [1.0], 1)]
+    got = vector_join.linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert sorted(map(tuple, got), key=repr) == sorted(
+        [(4, 1, 4, True), (4, 1, 4, True), (4, 1, 2, False), (2, 1, 2, True), (None, 0, None, None), (9, 0, 9, True)], key=repr)
+
+
+def test_prefilter_keeps_every_match(spark, monkeypatch):
+    monkeypatch.setattr(common, "FILTER_ROWS", 16)
+    rows, keys = spark.range(20_000).withColumnRenamed("id", "n"), spark.range(0, 600, 3).toDF("k")
+    kept = {r[0] for r in common.may_match(rows, "n", keys, "k").collect()}
+    other = {r[0] for r in common.may_match(rows, "n", keys, "k", other=True).collect()}
+    assert set(range(0, 600, 3)) <= kept and len(kept) < 5_000
+    assert not kept & other and len(kept | other) == 20_000
