@@ -12,9 +12,9 @@ LANDED = dt.datetime(2008, 1, 5, 12, 0, 0)
 
 def flight(origin="AAA", dest="BBB", delay="5", year=2007, month=1, day=1, carrier="XX", tail="N100",
            dep_delay="0", crs_dep="0800", distance="300", cancelled="0", code="", diverted="0",
-           causes=("NA", "NA", "NA", "NA", "NA"), crs_arr="0855", flight_num="100") -> str:
+           causes=("NA", "NA", "NA", "NA", "NA"), crs_arr="0855", flight_num="100", weekday="1") -> str:
     """One 29-field flight-record line.  The flights are made up for the tests."""
-    fields = [str(year), str(month), str(day), "1", "0805", crs_dep, "0900", crs_arr, carrier, flight_num, tail,
+    fields = [str(year), str(month), str(day), weekday, "0805", crs_dep, "0900", crs_arr, carrier, flight_num, tail,
               "55", "55", "40", delay, dep_delay, origin, dest, distance, "5", "10", cancelled, code, diverted,
               *causes]
     return ",".join(fields)
