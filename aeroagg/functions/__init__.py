@@ -1,43 +1 @@
 """Column expressions shared by all jobs (tokenizing, strict integer parsing, line status)."""
-
-from aeroagg.functions.tokens import (
-    HEADER_MARKER,
-    LAYOUT,
-    LAYOUT_HEADER,
-    NA_TOKEN,
-    STATUSES,
-    delay_or_zero,
-    field,
-    fields_of,
-    flight_date,
-    int_or_fail,
-    is_header,
-    is_int_token,
-    line_status,
-    nullable_int,
-    reported_delay,
-    route_of,
-    strip_trailing_cr,
-    utc_date,
-)
-
-__all__ = [
-    "HEADER_MARKER",
-    "LAYOUT",
-    "LAYOUT_HEADER",
-    "NA_TOKEN",
-    "STATUSES",
-    "delay_or_zero",
-    "field",
-    "fields_of",
-    "flight_date",
-    "int_or_fail",
-    "is_header",
-    "is_int_token",
-    "line_status",
-    "nullable_int",
-    "reported_delay",
-    "route_of",
-    "strip_trailing_cr",
-    "utc_date",
-]

@@ -59,8 +59,3 @@ def route_avg_delay(totals: DataFrame, by: Sequence[str] = ("route",)) -> DataFr
 def with_average(totals: DataFrame) -> DataFrame:
     """Totals plus their truncated ``avg_delay``."""
     return totals.withColumn("avg_delay", truncated_average())
-
-
-def distinct_stored_rows(df: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Count a stored row once when it was stored repeatedly (same ``key`` means same row)."""
-    return df.dropDuplicates(list(key))
