@@ -147,8 +147,10 @@ def _search(same_label: bool, keep: int):
 def _best(anchors: DataFrame, candidates: tuple[DataFrame, int], same_label: bool, keep: int, name: str) -> DataFrame:
     """``key, window, rank, score, other``: the ``keep`` best candidates for every window of every anchor."""
     (a, a_packs), (c, c_packs) = packed(anchors, "a"), candidates
-    cells = a.withColumn("c", F.explode(F.sequence(F.lit(0), F.lit(c_packs - 1)))).join(
-        c.withColumn("a", F.explode(F.sequence(F.lit(0), F.lit(a_packs - 1)))), ["a", "c"])
+    # Packs are small as files but large in memory, and each is copied to many cells: they are shuffled, never broadcast.
+    copies = lambda packs, other, count: packs.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(count - 1)))).repartition(
+        a_packs * c_packs, "a", "c")
+    cells = copies(a, "c", c_packs).hint("merge").join(copies(c, "a", a_packs), ["a", "c"])
     found = cells.drop("a", "c").mapInArrow(_search(same_label, keep), "key long, window int, score long, other long")
     order = Window.partitionBy("key", "window").orderBy(F.col("score").desc(), "other")
     return stored(found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= keep), name)

@@ -107,6 +107,20 @@ def test_negatives_equal_brute_force(spark, monkeypatch, pack, step, members):
     assert sorted(map(tuple, got)) == want and len(want) > 100
 
 
+def test_packs_are_never_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(hard_negatives, "PACK_ROWS", 60)
+    plans, stored = {}, hard_negatives.stored
+
+    def noted(df, name):
+        plans[name] = df._jdf.queryExecution().sparkPlan().toString()
+        return stored(df, name)
+
+    monkeypatch.setattr(hard_negatives, "stored", noted)
+    hard_negatives.hard_negatives(frame(spark, made_up(np.random.default_rng(2), 200)), F.col("vec_id") % 50 == 0)
+    for name in ("first-positives", "positives", "first-negatives", "negatives"):
+        assert "SortMergeJoin" in plans[name] and "Broadcast" not in plans[name]
+
+
 def test_walks_end_early_with_the_same_result():
     rng = np.random.default_rng(5)
     members = rng.normal(size=(30, 8)) * 0.1 + 1
