@@ -17,6 +17,10 @@ Documents with equal sets form one class and are compared once.  Each class is f
 compared with one other, the least edited class in the lists it is in; pairs that share a
 list and are still in different components then are compared with each other.  A group of near copies
 therefore costs about one comparison a copy, and no link between components is lost.
+
+A passage that many otherwise different documents quote puts them into many common lists.
+Lists with the same members are therefore paired once, and a pair is dropped at once when the
+parities of the two sets, a few words of bits each, differ in more places than similar sets can.
 """
 
 from __future__ import annotations
@@ -38,6 +42,8 @@ COUNTERS = 1 << 18
 SCAN_COST = 4.0
 # Largest set size tried as the boundary between light and heavy sets.
 LARGEST_LIGHT = 400
+# Words of 64 bits in the parities of a set.
+PARITY_WORDS = 8
 
 
 def _slots(hashes: np.ndarray) -> np.ndarray:
@@ -81,6 +87,12 @@ def boundary(size_counts: np.ndarray, percent: int) -> int:
     return int(np.argmin(pairs + after + near))
 
 
+def parities(found: np.ndarray) -> np.ndarray:
+    """Whether an odd number of shingles falls on each bit; a shingle that only one of two sets has changes one bit."""
+    odd = np.bincount((found >> np.uint64(8) & np.uint64(64 * PARITY_WORDS - 1)).astype(np.int64), minlength=64 * PARITY_WORDS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _entries(width: int, percent: int, counts: np.ndarray, light: int):
     """Task function: each document's class, set size and the keys under which similar sets meet it."""
 
@@ -102,12 +114,12 @@ def _entries(width: int, percent: int, counts: np.ndarray, light: int):
                         keys = np.concatenate([keys, scramble(scramble(first[i]) * MIX + first[j])])
                         spots = np.concatenate([spots, j - 1])
                 kind = scramble(found + np.uint64(n)).sum(dtype=np.uint64) if n else np.uint64(0)
-                rows.append((doc.as_py(), n, int(kind.astype(np.int64)), keys.view(np.int64), spots))
-            ids, n, kind, keys, spots = zip(*rows) if rows else ((),) * 5
+                rows.append((doc.as_py(), n, int(kind.astype(np.int64)), keys.view(np.int64), spots, parities(found)))
+            ids, n, kind, keys, spots, odd = zip(*rows) if rows else ((),) * 6
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids, pa.int64()), pa.array(n, pa.int64()), pa.array(kind, pa.int64()),
-                 pa.array(keys, pa.list_(pa.int64())), pa.array(spots, pa.list_(pa.int64()))],
-                ["id", "n", "kind", "keys", "spots"])
+                 *[pa.array(x, pa.list_(pa.int64())) for x in (keys, spots, odd)]],
+                ["id", "n", "kind", "keys", "spots", "odd"])
 
     return run
 
@@ -141,6 +153,24 @@ def _possible(percent: int):
     return most * (100 + percent) >= (F.col("a.n") + F.col("b.n")) * percent
 
 
+def _open_pairs(placed: DataFrame, entries: DataFrame, percent: int) -> DataFrame:
+    """Class pairs (a, b), some more than once, that share a list, are in different components and may be similar.
+
+    Lists with the same members become one, in which a class has its first position of all of them.
+    """
+    lists = placed.groupBy("key").agg(F.bit_xor(F.xxhash64("kind")).alias("members"), F.max(F.col("root") != F.col("hub_root")).alias("open"))
+    merged = placed.join(lists.where("open").select("key", "members"), "key").groupBy("members", "kind").agg(
+        F.min("spot").alias("spot"), F.min("n").alias("n"), F.min("root").alias("root"), F.min("hub_root").alias("hub_root"))
+    odd = may_match(entries, "kind", merged, "kind").groupBy("kind").agg(F.min("odd").alias("odd"))
+    merged = stored(merged.join(odd, "kind").select("*", *[F.col("odd")[i].alias(f"odd{i}") for i in range(PARITY_WORDS)]).drop("odd"), "merged-lists")
+    differ = sum((F.bit_count(F.col(f"a.odd{i}").bitwiseXOR(F.col(f"b.odd{i}"))) for i in range(PARITY_WORDS)), F.lit(0))
+    both = F.col("a.n") + F.col("b.n")
+    pairs = merged.where("root <> hub_root").alias("a").join(merged.alias("b"), (F.col("a.members") == F.col("b.members")) & (
+        F.col("a.root") != F.col("b.root")) & ((F.col("b.root") == F.col("b.hub_root")) | (F.col("a.kind") < F.col("b.kind")))
+        & _possible(percent) & ((both - differ) * (100 + percent) >= both * 2 * percent))
+    return pairs.select(F.least("a.kind", "b.kind").alias("a"), F.greatest("a.kind", "b.kind").alias("b"))
+
+
 def _with_both(pairs: DataFrame, docs: DataFrame, entries: DataFrame, task, schema: str, name: str) -> DataFrame:
     """The class ``pairs`` (a, b) with what ``task`` says of each class, as ``x`` and ``y``; only documents of these classes are read."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("kind")).distinct()
@@ -188,7 +218,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         else:
             sizes[-1 - slot] = n
     make = _entries(width, percent, counts, boundary(sizes, percent))
-    entries = stored(docs.mapInArrow(make, "id long, n long, kind long, keys array<long>, spots array<long>"), "entries")
+    entries = stored(docs.mapInArrow(make, "id long, n long, kind long, keys array<long>, spots array<long>, odd array<long>"), "entries")
 
     lists = entries.select("kind", "n", F.explode(F.arrays_zip("keys", "spots")).alias("e")).select(
         F.col("e.keys").alias("key"), F.col("e.spots").alias("spot"), "n", "kind")
@@ -206,10 +236,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         "key", "spot", "n", "kind", F.coalesce("root", "kind").alias("root"), F.col("hub.kind").alias("hub"))
     hubs = groups.select(F.col("node").alias("hub"), F.col("root").alias("hub_root"))
     placed = stored(placed.join(hubs, "hub", "left").withColumn("hub_root", F.coalesce("hub_root", "hub")), "placed")
-    rest = placed.where("root <> hub_root").alias("a").join(placed.alias("b"), (F.col("a.key") == F.col("b.key")) & (
-        F.col("a.root") != F.col("b.root")) & ((F.col("b.root") == F.col("b.hub_root")) | (
-            F.col("a.kind") < F.col("b.kind"))) & _possible(percent))
-    rest = rest.select(F.least("a.kind", "b.kind").alias("a"), F.greatest("a.kind", "b.kind").alias("b")).distinct()
+    rest = _open_pairs(placed, entries, percent).distinct()
     more = stored(_links(stored(rest, "pairs"), docs, entries, width, percent), "more-links")
     if not more.isEmpty():
         groups = components(links.union(more))

@@ -141,3 +141,14 @@ def test_prefilter_keeps_every_match(spark, monkeypatch):
     other = {r[0] for r in common.may_match(rows, "n", keys, "k", other=True).collect()}
     assert set(range(0, 600, 3)) <= kept and len(kept) < 5_000
     assert not kept & other and len(kept | other) == 20_000
+
+
+def test_documents_that_quote_one_passage_are_not_all_compared(spark):
+    rng = np.random.default_rng(3)
+    sets = [rng.integers(0, 1 << 63, 300).astype(np.uint64) for _ in range(21)]
+    sets.append(np.concatenate([sets[20][10:], sets[0][:10]]))
+    entries = spark.createDataFrame([(i, jaccard_join.parities(s).tolist()) for i, s in enumerate(sets)], "kind long, odd array<long>")
+    # All sets are in the same three lists, with set 0 as the one that the others were compared with before.
+    placed = spark.createDataFrame([(key, key, 300, i, i, 0) for key in range(3) for i in range(len(sets))],
+                                   "key long, spot long, n long, kind long, root long, hub_root long")
+    assert [tuple(r) for r in jaccard_join._open_pairs(placed, entries, 80).collect()] == [(20, 21)]
