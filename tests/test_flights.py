@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from aeroagg.plans import comparisons, current, journeys, plausibility, rotations
 from aeroagg.sources.sinks import latest_run
-from aeroagg.streaming import flights
+from aeroagg.streaming import flights, jobs
 from tests.builders import HEADER, flight, lines_frame, write_tables
 
 DAY1, DAY2 = dt.datetime(2008, 1, 5), dt.datetime(2008, 2, 5)
@@ -180,6 +180,15 @@ def test_duty_periods_follow_late_lines_and_restarts(spark):
         assert sorted(got) == want[i]
 
 
+def test_duty_periods_write_only_what_landed(spark):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for i in range(3):
+        _land(spark, base, f"w{i}", DAY1 + dt.timedelta(days=i), [flight(day=i + 1)])
+        flights.run_duty_periods_stream(spark, f"{base}/landing/*", f"{base}/ckpt", f"{base}/periods")
+    sizes = [spark.read.parquet(path).count() for path in jobs.committed_batches(spark, f"{base}/periods")]
+    assert sizes == [1, 1, 1] and flights.read_duty_periods(spark, f"{base}/periods").count() == 3
+
+
 def test_duty_periods_split_at_eight_hours():
     hour = 3600
     assert flights.duty_periods([(16 * hour, 1), (0, 2), (8 * hour - 60, 3)]) == [(0, 8 * hour - 60, 2, 5), (16 * hour, 16 * hour, 1, 1)]
