@@ -76,6 +76,9 @@ def test_repeated_passages(spark, docs, folder):
         want.append((i, len(text), len(text) - len(kept), len(merged), hashlib.sha256(kept).hexdigest()))
     assert rows(repeated_text.repeated_passages(spark, folder), "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256") == sorted(want, key=repr)
     assert sum(r[2] > 0 for r in want) >= 8
+    left = {r["doc_id"]: r["text"] for r in repeated_text.repeated_passages(spark, folder).collect()}
+    assert left == {i: repeated_text.without(text, repeated_text.merge_spans(found)).decode("utf-8", "ignore")
+                    for (i, text), found in zip(data, spans)}
 
 
 def test_near_copies(spark, docs, folder):
