@@ -4,10 +4,13 @@ Markup settles what it says clearly: text in an ``article`` or ``main`` element
 menus, forms, and elements named as adverts or comments are not.  What markup leaves open is
 decided by repetition on the host.  That is every block of a page without such an element,
 and inside an article the blocks of elements whose name may mean furniture as well as
-content, such as ``header`` or ``related``.  The text of all pages of a host that have open
-blocks is searched for long passages that occur again, through the suffix search of
-``repeated_text``.  An open block is boilerplate when such passages cover it for the most
-part, or when another page of the host has the whole block too, which finds the short ones.
+content, such as ``header`` or ``related``.
+
+All text of a host's pages that is not settled as content, furniture included, is searched for
+long passages that occur again, through the suffix search of ``repeated_text``.  A block is
+boilerplate when such passages cover it for the most part, or when another page of the host
+has the whole block too, which finds the short ones.  So a menu that one page marks as such
+is also known on a page that doesn't mark it.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aeroagg.llm.common import in_slices, stored
+from aeroagg.llm.common import in_slices, row_hash, stored
 from aeroagg.llm.repeated_text import merge_spans, repeated_spans
 from aeroagg.session import read_table
 
@@ -63,32 +66,34 @@ def _is_furniture(tag: str, attributes: str, in_content: bool) -> bool:
     return tag not in CONTENT and tag not in ("body", "html") and _has_name(attributes, FURNITURE_NAMES)
 
 
-def blocks(page: str | None) -> list[tuple[bool, str]]:
-    """The text blocks of a page in order, each with whether markup settles that it is content.
+def judged_blocks(page: str | None) -> list[tuple[str, str]]:
+    """The text blocks of a page in order, each as ``content``, ``furniture`` or ``open``, as far as markup tells.
 
-    Furniture is left out.  In a page with an ``article`` or ``main`` element, so is all text outside of it.
+    In a page with an ``article`` or ``main`` element, all text outside of it is furniture.
     """
-    found: list[tuple[bool, bool, str]] = []
+    found: list[tuple[bool, bool, bool, str]] = []
     parts: list[str] = []
+    around: list[str] = []
     open_tags: list[tuple[str, bool, bool, bool]] = []
     content = dropped = unsure = False
     page, at = page or "", 0
 
     def close() -> None:
-        text = " ".join("".join(parts).split())
-        if text:
-            found.append((content, unsure, text))
-        parts.clear()
+        for kept, pieces in ((True, parts), (False, around)):
+            text = " ".join("".join(pieces).split())
+            if text:
+                found.append((kept, content, unsure, text))
+            pieces.clear()
 
     for match in TOKEN.finditer(page):
-        if not dropped and match.start() > at:
-            parts.append(html.unescape(page[at:match.start()]))
+        if match.start() > at:
+            (around if dropped else parts).append(html.unescape(page[at:match.start()]))
         at = match.end()
         tag = (match[3] or "").lower()
         if not tag:
             continue
-        if tag == "br" and not dropped:
-            parts.append(" ")
+        if tag == "br":
+            (around if dropped else parts).append(" ")
         if tag in BLOCKS:
             close()
         if match[2]:
@@ -103,72 +108,92 @@ def blocks(page: str | None) -> list[tuple[bool, str]]:
             dropped = dropped or _is_furniture(tag, match[4], content)
             content = content or (tag in CONTENT and not dropped)
             unsure = unsure or (tag not in CONTENT and _has_name(match[4], OPEN_NAMES))
-    if not dropped:
-        parts.append(html.unescape(page[at:]))
+    (around if dropped else parts).append(html.unescape(page[at:]))
     close()
-    inside = any(c for c, _, _ in found)
-    return [(c and not u, text) for c, u, text in found if c or not inside]
+    inside = any(kept and c for kept, c, _, _ in found)
+    return [("furniture" if not kept or (inside and not c) else "content" if c and not u else "open", text) for kept, c, u, text in found]
+
+
+def blocks(page: str | None) -> list[tuple[bool, str]]:
+    """The blocks of a page that markup doesn't rule out, each with whether it settles that they are content."""
+    return [(kind == "content", text) for kind, text in judged_blocks(page) if kind != "furniture"]
+
+
+def _block_name(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode("utf-8", "surrogatepass")) >> 1
+
+
+def _searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Task function: the text of each page that is not settled as content, and the names of its blocks."""
+    for batch in in_slices(batches):
+        texts = [[t for kind, t in judged_blocks(page) if kind != "content"] for page in batch.column(2).to_pylist()]
+        yield pa.RecordBatch.from_arrays(
+            [*batch.columns[:2], pa.array(["\n\n".join(t).encode() for t in texts], pa.binary()),
+             pa.array([[_block_name(x) for x in t] for t in texts], pa.list_(pa.int64()))], ["row", "scope", "data", "blocks"])
 
 
 def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Task function: the text of each page, and which of its blocks are open; null where markup settles all."""
+    """Task function: the blocks of each page and what markup says of them."""
     for batch in in_slices(batches):
-        texts, open_ = [], []
-        for page in batch.column(batch.num_columns - 1).to_pylist():
-            found = blocks(page)
-            texts.append("\n\n".join(t for _, t in found))
-            left = [None if sure else xxhash.xxh3_64_intdigest(t.encode("utf-8", "surrogatepass")) >> 1 for sure, t in found]
-            open_.append(left if any(x is not None for x in left) else None)
-        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(texts, pa.string()), pa.array(open_, pa.list_(pa.int64()))],
-                                         [*batch.schema.names[:-1], "text", "open"])
-
-
-def unique_blocks(text: bytes, spans: list[tuple[int, int]], open_: list[int | None], repeated: set[int]) -> bytes:
-    """The blocks of ``text`` that are settled, or neither ``repeated`` nor covered by ``spans`` for half or more."""
-    kept, at = [], 0
-    for block, name in zip(text.split(b"\n\n"), open_):
-        end = at + len(block)
-        covered = sum(max(0, min(end, b) - max(at, a)) for a, b in spans)
-        if name is None or (name not in repeated and 2 * covered < len(block)):
-            kept.append(block)
+        found = [judged_blocks(page) for page in batch.column(3).to_pylist()]
+        yield pa.RecordBatch.from_arrays(
+            [*batch.columns[:3], *[pa.array([[b[i] for b in page] for page in found], pa.list_(pa.string())) for i in (0, 1)]],
+            ["row", "id", "url", "kinds", "texts"])
+
+
+def unique_blocks(kinds: list[str], texts: list[str], spans: list[tuple[int, int]], repeated: set[int]) -> tuple[str, int]:
+    """The main text, and how many characters of the page are boilerplate by repetition.
+
+    ``spans`` are places in the blocks that are not settled as content, joined by an empty line.  Such a block
+    is boilerplate when it is ``repeated``, or covered by ``spans`` for half or more.
+    """
+    kept, again, at = [], 0, 0
+    for kind, text in zip(kinds, texts):
+        if kind == "content":
+            kept.append(text)
+            continue
+        end = at + len(text.encode())
+        if _block_name(text) in repeated or 2 * sum(max(0, min(end, b) - max(at, a)) for a, b in spans) >= end - at:
+            again += len(text)
+        elif kind == "open":
+            kept.append(text)
         at = end + 2
-    return b"\n\n".join(kept)
+    return "\n\n".join(kept), again
 
 
 def _unique_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Task function: the text of each page without its repeated open blocks."""
+    """Task function: the text of each page without furniture and boilerplate."""
     for batch in in_slices(batches):
-        texts = [unique_blocks(text, merge_spans([(s["begin"], s["end"]) for s in spans or []]), open_, set(repeated or [])).decode()
-                 for text, open_, spans, repeated in zip(*(c.to_pylist() for c in batch.columns[1:]))]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], ["row", "unique_text"])
+        rows = [unique_blocks(kinds, texts, merge_spans([(s["begin"], s["end"]) for s in spans or []]), set(repeated or []))
+                for kinds, texts, spans, repeated in zip(*(c.to_pylist() for c in batch.columns[2:]))]
+        yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array([r[0] for r in rows], pa.string()),
+                                          pa.array([r[1] for r in rows], pa.int64())], ["id", "url", "text", "n_repeated"])
 
 
 def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """One row per page: ``id_col, url_col, text``, blocks being joined by an empty line.
+    """One row per page: ``id_col, url_col, text, n_repeated``, blocks being joined by an empty line.
 
     White space inside a block becomes one space and character references are decoded.  A null
-    page, or one without any text, has an empty text.  Pages with a null url form a host of
-    their own.  Rows are taken one by one, so repeated rows come back as often as they occur;
-    their open blocks repeat each other.
+    page, or one without any text, has an empty text.  ``n_repeated`` counts the characters that
+    were found to be boilerplate by repetition on the host.  Pages with a null url form a host of
+    their own.  Repeated rows come back as often as they occur; their open blocks repeat each other.
     """
     kinds = {c: pages.schema[c].dataType.simpleString() for c in (id_col, url_col)}
-    split = stored(pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).cast("string"))
-                   .mapInArrow(_split, f"id {kinds[id_col]}, url {kinds[url_col]}, text string, open array<long>"), "page-text")
+    pages = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).cast("string").alias("html"))
+    pages = pages.withColumn("row", row_hash("id", "url", "html"))
     host = F.lower(F.regexp_extract(F.coalesce(F.col("url").cast("string"), F.lit("")), r"^[a-zA-Z][\w+.-]*://([^/?#]*)", 1))
-    open_ = stored(split.where("open is not null").select("id", "url", "open", F.col("text").cast("binary").alias("data"), F.xxhash64(
-        host).alias("scope"), F.monotonically_increasing_id().alias("row")), "open-text")
-    settled = split.where("open is null").select("id", "url", "text")
-    if not open_.isEmpty():
-        starts = repeated_spans(open_, REPEATED_BYTES)
-        spans = starts.groupBy("row").agg(F.collect_set(F.struct(
-            F.col("first").alias("begin"), (F.col("last") + REPEATED_BYTES).alias("end"))).alias("spans"))
-        whole = open_.select("row", "scope", F.explode(F.array_distinct("open")).alias("block")).where("block is not null")
-        again = whole.groupBy("scope", "block").count().where("count > 1").select("scope", "block")
-        repeated = whole.join(again, ["scope", "block"]).groupBy("row").agg(F.collect_list("block").alias("repeated"))
-        unique = open_.join(spans, "row", "left").join(repeated, "row", "left").select(
-            "row", "data", "open", "spans", "repeated").mapInArrow(_unique_text, "row long, unique_text string")
-        settled = settled.union(open_.join(unique, "row").select("id", "url", F.col("unique_text").alias("text")))
-    return settled.select(F.col("id").alias(id_col), F.col("url").alias(url_col), F.coalesce("text", F.lit("")).alias("text"))
+    searched = stored(pages.select("row", F.xxhash64(host).alias("scope"), "html").mapInArrow(
+        _searched, "row long, scope long, data binary, blocks array<long>"), "searched-text")
+    spans = repeated_spans(searched, REPEATED_BYTES).groupBy("row").agg(F.collect_set(F.struct(
+        F.col("first").alias("begin"), (F.col("last") + REPEATED_BYTES).alias("end"))).alias("spans"))
+    whole = searched.select("row", "scope", F.explode(F.array_distinct("blocks")).alias("block"))
+    again = whole.groupBy("scope", "block").count().where("count > 1").select("scope", "block")
+    repeated = whole.join(again, ["scope", "block"]).groupBy("row").agg(F.collect_set("block").alias("repeated"))
+    split = pages.select("row", "id", "url", "html").mapInArrow(
+        _split, f"row long, id {kinds[id_col]}, url {kinds[url_col]}, kinds array<string>, texts array<string>")
+    found = split.join(spans.join(repeated, "row", "full"), "row", "left").select("id", "url", "kinds", "texts", "spans", "repeated")
+    return found.mapInArrow(_unique_text, f"id {kinds[id_col]}, url {kinds[url_col]}, text string, n_repeated long").select(
+        F.col("id").alias(id_col), F.col("url").alias(url_col), "text", "n_repeated")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

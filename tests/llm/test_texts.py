@@ -91,6 +91,14 @@ def test_names_that_content_has_too_are_settled_by_repetition(spark):
         9: "Title 9\n\nStory 9.\n\nShare this\n\nOthers found 9 before."}
 
 
+def test_a_menu_marked_on_one_page_is_known_on_another(spark):
+    rows = [(1, "http://one.example/1", "<nav>Home and news</nav><article>Story 1</article>"),
+            (2, "http://one.example/2", "<div>Home and news</div><div>Story 2</div>"),
+            (3, "http://two.example/3", "<div>Home and news</div><div>Story 3</div>")]
+    got = main_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r[0]: (r["text"], r["n_repeated"]) for r in got} == {1: ("Story 1", 13), 2: ("Story 2", 13), 3: ("Home and news\n\nStory 3", 0)}
+
+
 def test_licence_phrases_and_notices(spark):
     texts = ["ALL rights-reserved. CC BY CC by", "Licensed under the Apache Licence, I mean License, Version 2.0", None, "...", "all rights",
              "Released under the MIT License."]
